@@ -1,0 +1,21 @@
+"""Join helpers that broadcast only a side whose size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Most rows a side may have to be broadcast by :func:`bounded_broadcast`.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def bounded_broadcast(side: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Hint a broadcast of ``side`` only when it has at most ``max_rows`` rows.
+
+    The count runs once, on the small side only; beyond the bound the join
+    falls back to Spark's shuffle join. Use it for sides that are small in
+    practice but not bounded by construction (one row per archive, say).
+    """
+    if side.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(side)
+    return side
