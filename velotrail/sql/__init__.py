@@ -1,0 +1,18 @@
+"""Reference SQL (DuckDB dialect) stating what each job returns, for tests against the jobs.
+
+Each ``<job>.sql`` file reads views named after the input tables
+(``trips_raw``, ``trip_files``, ``backfill_requests``).
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def oracle_queries() -> dict[str, str]:
+    """Job name -> SQL text, for every SQL file in this package."""
+    out = {}
+    for item in resources.files(__name__).iterdir():
+        if item.name.endswith(".sql"):
+            out[item.name[: -len(".sql")]] = item.read_text(encoding="utf-8")
+    return dict(sorted(out.items()))
