@@ -163,6 +163,21 @@ def decode_records(bodies: DataFrame, header_only: bool = False) -> DataFrame:
     return bodies.select(*KEYS, "body").mapInArrow(_decoder(header_only), RECORD_SCHEMA)
 
 
+def decode_deliveries(listing: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Select each archive's CSV member and decode it once: returns the selection and the records.
+
+    The records are checkpointed to the session's checkpoint folder, so the
+    ragged-record check, the header audit and the landing all read one decoded
+    copy instead of parsing the bodies again. Without a checkpoint folder the
+    records stay lazy (correct, but decoded once per use).
+    """
+    selection = select_csv_member(listing)
+    records = decode_records(csv_member_bodies(listing, selection))
+    if listing.sparkSession.sparkContext.getCheckpointDir():
+        records = records.checkpoint(eager=True)
+    return selection, records
+
+
 def header_records(bodies: DataFrame) -> DataFrame:
     """Only the header record of each member (the rest of the text is not parsed)."""
     return decode_records(bodies, header_only=True).where(F.col("record_no") == 0)
@@ -217,8 +232,8 @@ def refused_archives(
     land as NULL) while extra or repeated names still refuse the archive.
     Header-only files are not refused; values are not validated here.
     """
-    selection = select_csv_member(listing) if selection is None else selection
-    records = decode_records(csv_member_bodies(listing, selection)) if records is None else records
+    if records is None or selection is None:
+        selection, records = decode_deliveries(listing)
     ragged = (
         records.where((F.col("record_no") > 0) & (F.col("n_fields") != F.col("header_fields")))
         .select("archive_name")
@@ -277,16 +292,14 @@ def align_records(records: DataFrame, landable: DataFrame) -> DataFrame:
 
 def parse_trip_files(listing: DataFrame, allow_missing_columns: bool = False) -> DataFrame:
     """Every landable CSV member read into all-text landing rows, tagged with archive and batch."""
-    selection = select_csv_member(listing)
-    records = decode_records(csv_member_bodies(listing, selection))
+    selection, records = decode_deliveries(listing)
     refused = refused_archives(listing, records, selection, allow_missing_columns)
     return align_records(records, landable_archives(selection, refused))
 
 
 def delivery_inventory(listing: DataFrame) -> DataFrame:
     """Per delivered month: archives received, accepted and refused, and the records accepted ones hold."""
-    selection = select_csv_member(listing)
-    records = decode_records(csv_member_bodies(listing, selection))
+    selection, records = decode_deliveries(listing)
     refused = refused_archives(listing, records, selection)
     landed = align_records(records, landable_archives(selection, refused))
     per_archive = (
