@@ -167,16 +167,46 @@ def kpi_report(trips: DataFrame, k: int = TOP_STATIONS_K, rider_column: str = "r
         (F.col("kpi") != "top_stations") | F.col("start_station_name").isNotNull()
     )
     keys = ["kpi", "started_month", "rider_type", "day_of_week_num", "day_of_week", "hour_of_day", "start_station_name"]
-    agg = exploded.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("trips"),
-        (F.avg("seconds") / F.lit(60)).alias("avg_duration_minutes"),
-        (F.median("seconds") / F.lit(60)).alias("median_duration_minutes"),
+    # Whole seconds are part of the key, so the duration question is pre-aggregated to a histogram
+    # (at most 86,341 values per rider type) before the shuffle; the other questions carry NULL.
+    histogram = exploded.groupBy(*keys, "seconds").agg(F.count(F.lit(1)).alias("_n"))
+    answered = histogram_stats(histogram, keys, "seconds", "_n")
+    agg = answered.select(
+        *keys,
+        "trips",
+        (F.col("_mean") / F.lit(60)).alias("avg_duration_minutes"),
+        (F.col("_median") / F.lit(60)).alias("median_duration_minutes"),
     )
     by_kpi = Window.partitionBy("kpi").orderBy(F.desc("trips"), F.asc("start_station_name"))
     ranked = agg.withColumn("_rank", F.when(F.col("kpi") == "top_stations", F.row_number().over(by_kpi)))
     return ranked.where(F.col("_rank").isNull() | (F.col("_rank") <= k)).drop("_rank")
 
 
+def histogram_stats(histogram: DataFrame, keys: list[str], value: str, count: str) -> DataFrame:
+    """Row count, mean and exact interpolated median per key from a (keys, value, count) histogram.
+
+    The median is the mean of the values at ranks ``floor((n + 1) / 2)`` and
+    ``floor(n / 2) + 1``, found from running counts in value order; a NULL value
+    contributes to the count only. The window runs over the histogram, whose
+    rows per key are bounded by the number of distinct values.
+    """
+    by_key = Window.partitionBy(*keys)
+    running = by_key.orderBy(F.col(value).asc_nulls_last()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    valued = F.when(F.col(value).isNotNull(), F.col(count)).otherwise(F.lit(0))
+    ranked = histogram.withColumn("_valued", valued).withColumn("_cum", F.sum("_valued").over(running)).withColumn(
+        "_m", F.sum("_valued").over(by_key)
+    )
+    lower_rank = F.floor((F.col("_m") + 1) / 2)
+    upper_rank = F.floor(F.col("_m") / 2) + 1
+    lower = F.min(F.when((F.col("_cum") >= lower_rank) & F.col(value).isNotNull(), F.col(value)))
+    upper = F.min(F.when((F.col("_cum") >= upper_rank) & F.col(value).isNotNull(), F.col(value)))
+    return ranked.groupBy(*keys).agg(
+        F.sum(count).cast("long").alias("trips"),
+        (F.sum(F.col(value) * F.col(count)) / F.sum(F.when(F.col(value).isNotNull(), F.col(count)))).alias("_mean"),
+        ((lower + upper) / F.lit(2)).cast("double").alias("_median"),
+    )
+
+
 # ---------------------------------------------------------------- trend and pivots
 
 

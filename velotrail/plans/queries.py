@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from velotrail import schemas
 from velotrail.operators import clean, marts, quality, reports
 from velotrail.plans import refresh
-from velotrail.session import new_work_dir
+from velotrail.session import materialize, new_work_dir
 from velotrail.sources import members, requests, tables
 from velotrail.streaming import daily as daily_stream
 from velotrail.streaming import landing as landing_stream
@@ -40,7 +40,9 @@ def _monthly(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _activity(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.station_activity(_monthly(spark, folder))
+    # The per-batch table is small (batches x stations); materialising it once lets the
+    # all-time total re-read it instead of re-cleaning the landing rows.
+    return marts.station_activity(materialize(_monthly(spark, folder)))
 
 
 def _daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -213,8 +215,8 @@ def check_station_month_key(spark: SparkSession, folder: str) -> DataFrame:
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """The 17 declared checks over the landing rows and the tables derived from them."""
     raw = tables.trips_raw(spark, folder)
-    trips = clean.clean_trips(raw)
-    monthly = marts.station_monthly(trips)
+    trips = materialize(clean.clean_trips(raw))
+    monthly = materialize(marts.station_monthly(trips))
     return quality.quality_report(
         quality.CheckTables(
             trips_raw=raw,
@@ -227,8 +229,8 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reconcile_marts(spark: SparkSession, folder: str) -> DataFrame:
-    trips = _trips(spark, folder)
-    monthly = marts.station_monthly(trips)
+    trips = materialize(_trips(spark, folder))
+    monthly = materialize(marts.station_monthly(trips))
     return quality.reconcile_marts(trips, marts.daily_trips(trips), monthly, marts.station_activity(monthly))
 
 

@@ -61,3 +61,14 @@ def shared_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared root, unique to this run."""
     return f"{shared_root(spark)}/velotrail-{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` once to the session's checkpoint folder and read it back, cutting its lineage.
+
+    Used where several plans read the same intermediate. Without a checkpoint
+    folder the frame is returned as it is (still correct, recomputed per use).
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df
