@@ -9,14 +9,21 @@ header names only (a dozen per file), never over trip rows.
 
 from __future__ import annotations
 
+import sys
+
 import re
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Functions of this module run on executors; ship them with the task so the
+# executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _NON_ALNUM = re.compile(r"[^a-z0-9]+")
 
 

@@ -10,15 +10,22 @@ them.
 
 from __future__ import annotations
 
+import sys
+
 import io
 import zipfile
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velotrail import schemas
 
+# Functions of this module run on executors; ship them with the task so the
+# executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _LISTING = pa.schema(
     [
         ("archive_name", pa.string()),

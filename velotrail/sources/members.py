@@ -16,6 +16,7 @@ import io
 import sys
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +25,10 @@ from velotrail.functions import is_valid_time_text, slug, slug_array
 from velotrail.operators.joins import bounded_broadcast
 from velotrail.schemas import RAW_COLUMNS, SOURCE_COLUMNS
 
+# Functions of this module run on executors; ship them with the task so the
+# executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 KEYS = ["archive_name", "member_path"]
 
 RECORD_SCHEMA = T.StructType(
