@@ -113,8 +113,9 @@ def csv_member_bodies(listing: DataFrame, selection: DataFrame | None = None) ->
 
 
 def _decode_member(archive: str, member: str, body: bytes, header_only: bool):
-    text = body.decode("utf-8")
-    reader = csv.reader(io.StringIO(text, newline=""), quoting=csv.QUOTE_NOTNULL)
+    # Decode incrementally: a large member is never held as one Python string.
+    text = io.TextIOWrapper(io.BytesIO(body), encoding="utf-8", errors="strict", newline="")
+    reader = csv.reader(text, quoting=csv.QUOTE_NOTNULL)
     cols = {name: [] for name in _ARROW_SCHEMA.names}
 
     def flush():
