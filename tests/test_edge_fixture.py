@@ -131,3 +131,16 @@ def test_quarantine_reasons_and_row_law(spark):
     reasons = {r.ride_id: r.reason for r in clean.quarantine_invalid_trips(raw).collect()}
     assert reasons == {"r03": "under_1_minute", "r07": "over_24_hours", "r08": "not_after_start", "r09": "no_end"}
     assert clean.quarantine_invalid_trips(raw).count() + clean.clean_trips(raw).count() == raw.count()
+
+
+def test_malformed_text_fails_without_ansi(spark):
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        for column, value in [("started_at", "2024-07-32 10:00:00"), ("ended_at", "2024-07-05 24:00:00"),
+                              ("start_lat", "north")]:
+            row = {"source_month": "202407", "ride_id": "x", "started_at": "2024-07-05 10:00:00",
+                   "ended_at": "2024-07-05 10:01:00", column: value}
+            with pytest.raises(Exception, match=f"malformed {column}"):
+                clean.clean_trips(raw_frame(spark, [row])).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")

@@ -75,3 +75,11 @@ def test_top_stations_tie_break_by_code_point(spark):
              "ended_at": "2024-07-01 08:10:00", "start_station_name": n} for n in names]
     got = [r.start_station_name for r in reports.top_stations(clean.legacy_clean_trips(raw_frame(spark, rows)), k=3).collect()]
     assert got == sorted(names)[:3]
+
+
+def test_temp_views_over_inputs_and_cleaning(spark, folder):
+    names = tables.register_views(spark, folder)
+    assert names == ["trips_raw", "trip_files", "backfill_requests", "trips"]
+    assert spark.sql("SELECT count(*) AS n FROM trips").collect()[0].n == jobs.clean_trips(spark, folder).count()
+    plan = spark.sql("SELECT * FROM trips WHERE source_month = '202506'")._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(source_month), EqualTo(source_month,202506)]" in plan

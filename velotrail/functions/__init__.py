@@ -13,6 +13,7 @@ from velotrail.functions.columns import (
     month_text,
     month_from_text,
     strict_timestamp,
+    strict_double,
     is_valid_time_text,
     rider_type,
 )
@@ -31,6 +32,7 @@ __all__ = [
     "month_text",
     "month_from_text",
     "strict_timestamp",
+    "strict_double",
     "is_valid_time_text",
     "rider_type",
     "slug",

@@ -32,17 +32,30 @@ def strict_timestamp(c: Column | str, label: str) -> Column:
     """Parse trip time text as ``timestamp_ntz``; NULL or '' give NULL, anything malformed fails the job.
 
     Spark's own cast accepts more shapes than the trip format (``'2024'`` is a
-    timestamp to it), so the text is checked against the format first; the ANSI
-    cast then rejects impossible dates and times such as day 32 or hour 24.
+    timestamp to it), so the text must match the format and also name a real
+    date and time of day (day 32 or hour 24 do not). The failure is raised
+    explicitly, so it does not depend on the session's ANSI setting.
     """
     text = empty_to_null(c)
+    parsed = text.try_cast("timestamp_ntz")
     return (
         F.when(text.isNull(), F.lit(None).cast("timestamp_ntz"))
-        .when(text.rlike(TIME_TEXT_PATTERN), text.cast("timestamp_ntz"))
+        .when(text.rlike(TIME_TEXT_PATTERN) & parsed.isNotNull(), parsed)
         .otherwise(F.raise_error(F.concat(F.lit(f"malformed {label} text: "), text)).cast("timestamp_ntz"))
     )
 
 
+def strict_double(c: Column | str, label: str) -> Column:
+    """Parse coordinate text as ``double``; NULL or '' give NULL, text that is not a number fails the job."""
+    text = empty_to_null(c)
+    parsed = text.try_cast("double")
+    return (
+        F.when(text.isNull(), F.lit(None).cast("double"))
+        .when(parsed.isNotNull(), parsed)
+        .otherwise(F.raise_error(F.concat(F.lit(f"malformed {label} text: "), text)).cast("double"))
+    )
+
+
 def is_valid_time_text(c: Column | str) -> Column:
     """True when the text is trip time text naming a real calendar date and time of day."""
     c = _col(c)

@@ -15,6 +15,7 @@ from velotrail.functions import (
     exact_seconds,
     month_start,
     rider_type,
+    strict_double,
     strict_timestamp,
 )
 from velotrail.schemas import RAW_COLUMNS
@@ -37,10 +38,10 @@ def _typed(raw: DataFrame) -> DataFrame:
         empty_to_null("start_station_id").alias("start_station_id"),
         empty_to_null("end_station_name").alias("end_station_name"),
         empty_to_null("end_station_id").alias("end_station_id"),
-        empty_to_null("start_lat").cast("double").alias("start_lat"),
-        empty_to_null("start_lng").cast("double").alias("start_lng"),
-        empty_to_null("end_lat").cast("double").alias("end_lat"),
-        empty_to_null("end_lng").cast("double").alias("end_lng"),
+        strict_double("start_lat", "start_lat").alias("start_lat"),
+        strict_double("start_lng", "start_lng").alias("start_lng"),
+        strict_double("end_lat", "end_lat").alias("end_lat"),
+        strict_double("end_lng", "end_lng").alias("end_lng"),
         rider_type("member_casual").alias("member_casual"),
     )
 

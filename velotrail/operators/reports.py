@@ -207,6 +207,36 @@ def histogram_stats(histogram: DataFrame, keys: list[str], value: str, count: st
     )
 
 
+def trips_by_rideable_type(trips: DataFrame) -> DataFrame:
+    """Fleet mix: trips and unrounded mean minutes per calendar month and rideable type (NULL its own group)."""
+    return (
+        trips.groupBy("started_month", "rideable_type")
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            (F.avg("duration_seconds") / F.lit(60)).alias("avg_trip_minutes"),
+        )
+        .orderBy("started_month", F.col("rideable_type").asc_nulls_last())
+    )
+
+
+def station_name_ids(trips: DataFrame) -> DataFrame:
+    """Start station names seen with more than one station id, with the ids and the trips under that name.
+
+    Stations are keyed by name, so a name shared by several ids merges them in
+    every station report; this lists where that happens. Ids per name are few,
+    so the id list per name stays small.
+    """
+    return (
+        trips.where(F.col("start_station_name").isNotNull())
+        .groupBy("start_station_name")
+        .agg(
+            F.array_sort(F.collect_set("start_station_id")).alias("station_ids"),
+            F.count(F.lit(1)).alias("trips"),
+        )
+        .where(F.size("station_ids") > 1)
+    )
+
+
 # ---------------------------------------------------------------- trend and pivots
 
 

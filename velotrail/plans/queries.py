@@ -138,6 +138,14 @@ def kpi_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.kpi_report(_legacy(spark, folder))
 
 
+def trips_by_rideable_type(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.trips_by_rideable_type(_trips(spark, folder))
+
+
+def station_name_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.station_name_ids(_trips(spark, folder))
+
+
 # ---------------------------------------------------------------- trend, pivots, stations
 
 

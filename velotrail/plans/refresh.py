@@ -68,7 +68,7 @@ def _require_month(month: str | None) -> str:
 
 def _is_bad_text(error: Exception) -> bool:
     text = str(error)
-    return "malformed started_at" in text or "malformed ended_at" in text or "CAST_INVALID_INPUT" in text
+    return re.search(r"malformed [a-z_]+ text", text) is not None or "CAST_INVALID_INPUT" in text
 
 
 # ---------------------------------------------------------------- landing

@@ -28,3 +28,19 @@ def trip_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def backfill_requests(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "backfill_requests")
+
+
+def register_views(spark: SparkSession, folder: str) -> list[str]:
+    """Temp views over the input tables and over the cleaning rules, for SQL reports.
+
+    ``trips`` is a view, never stored: the cleaning is projections and filters
+    only, so a filter written against the view still reaches the landing scan.
+    """
+    from velotrail.operators.clean import clean_trips
+
+    names = []
+    for name in INPUT_SCHEMAS:
+        read_table(spark, folder, name).createOrReplaceTempView(name)
+        names.append(name)
+    clean_trips(read_table(spark, folder, "trips_raw")).createOrReplaceTempView("trips")
+    return names + ["trips"]
