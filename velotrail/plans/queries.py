@@ -85,14 +85,17 @@ def quarantine_invalid_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily mart: trips per start date by rider type, with the mean exact length in minutes."""
     return _daily(spark, folder)
 
 
 def station_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Per batch and exact start station name: trip starts by rider type, first and last start."""
     return _monthly(spark, folder)
 
 
 def station_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """All-time station mart with each station's percent of all station starts."""
     return _activity(spark, folder)
 
 
@@ -107,42 +110,52 @@ def daily_by_rider(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trips_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """KPI: trips per calendar month of the start."""
     return reports.trips_by_month(_legacy(spark, folder))
 
 
 def trips_by_month_rider(spark: SparkSession, folder: str) -> DataFrame:
+    """KPI: trips per calendar month and rider type, members against casual riders."""
     return reports.trips_by_month_rider(_legacy(spark, folder))
 
 
 def trips_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    """KPI: trips per ISO weekday of the start, Monday first."""
     return reports.trips_by_weekday(_legacy(spark, folder))
 
 
 def trips_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """KPI: trips per hour of day of the start."""
     return reports.trips_by_hour(_legacy(spark, folder))
 
 
 def duration_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """KPI: mean and exact median trip minutes per rider type."""
     return reports.duration_stats(_legacy(spark, folder))
 
 
 def duration_median_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median minutes per rider type, for trip tables too large for an exact median."""
     return reports.duration_median_approx(_legacy(spark, folder))
 
 
 def top_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """KPI: the 20 start stations with the most trips."""
     return reports.top_stations(_legacy(spark, folder))
 
 
 def kpi_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The six KPI questions from one scan and one shuffle of the trip table."""
     return reports.kpi_report(_legacy(spark, folder))
 
 
 def trips_by_rideable_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Fleet mix: trips and mean minutes per calendar month and rideable type."""
     return reports.trips_by_rideable_type(_trips(spark, folder))
 
 
 def station_name_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Start station names seen with more than one station id, which station reports merge."""
     return reports.station_name_ids(_trips(spark, folder))
 
 
@@ -150,34 +163,42 @@ def station_name_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rider_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily trips and mean minutes per rider type inside the full-day analysis window."""
     return reports.rider_trend(_trips(spark, folder))
 
 
 def rider_trend_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """The first five rows of the daily rider trend in report order."""
     return reports.rider_trend_preview(reports.rider_trend(_trips(spark, folder)))
 
 
 def trips_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily trips inside the analysis window, one column per rider type, gaps as 0."""
     return reports.trips_pivot(_trips(spark, folder))
 
 
 def rider_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily share of trips per rider type inside the analysis window, unknown riders included."""
     return reports.rider_share(reports.trips_pivot(_trips(spark, folder)))
 
 
 def duration_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily mean minutes per rider type inside the analysis window; absent types stay NULL."""
     return reports.duration_pivot(_trips(spark, folder))
 
 
 def station_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Stations ranked by all-time starts, with the rank as a share of the station count."""
     return reports.station_rank(_activity(spark, folder))
 
 
 def station_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """Concentration curve: each station's share of starts and the running share by rank."""
     return reports.station_concentration(reports.station_rank(_activity(spark, folder)))
 
 
 def top_station_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of all station starts held by the top 10% and top 20% of stations."""
     ranked = reports.station_rank(_activity(spark, folder))
     return reports.top_station_share(reports.station_concentration(ranked))
 
@@ -186,14 +207,17 @@ def top_station_share(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One-row summary of the daily mart: rows, total trips, first and last date."""
     return reports.daily_summary(_daily(spark, folder))
 
 
 def station_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One-row summary of the station mart: stations and total station starts."""
     return reports.station_summary(_activity(spark, folder))
 
 
 def latest_days(spark: SparkSession, folder: str) -> DataFrame:
+    """The five most recent days of the daily mart, newest first."""
     return reports.latest_days(_daily(spark, folder))
 
 
@@ -201,22 +225,27 @@ def latest_days(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_ride_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Uniqueness check: every ride id found in more than one clean trip."""
     return quality.duplicate_values(_trips(spark, folder), "ride_id", "ride_id")
 
 
 def raw_not_null_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Not-null checks on the landing table's batch tag, ride id and start time."""
     return quality.not_null_counts(tables.trips_raw(spark, folder), ["source_month", "ride_id", "started_at"])
 
 
 def trips_not_null_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Not-null checks on the clean trips' ride id and start time."""
     return quality.not_null_counts(_trips(spark, folder), ["ride_id", "started_at"])
 
 
 def check_rider_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted-values check: rider types other than member and casual."""
     return quality.unaccepted_values(_trips(spark, folder), "member_casual")
 
 
 def check_station_month_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Composite-key check: batch-and-station pairs found more than once."""
     return quality.duplicate_station_month_keys(_monthly(spark, folder))
 
 
@@ -237,6 +266,7 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reconcile_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the daily and station tables add up against the clean trips, one row per law."""
     trips = materialize(_trips(spark, folder))
     monthly = materialize(marts.station_monthly(trips))
     return quality.reconcile_marts(trips, marts.daily_trips(trips), monthly, marts.station_activity(monthly))
@@ -246,30 +276,37 @@ def reconcile_marts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def raw_batch_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing rows per batch with a grand-total row, as a backfill summary reports them."""
     return reports.raw_batch_counts(tables.trips_raw(spark, folder))
 
 
 def raw_month_rows(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """Landing rows of one batch, to confirm a month's load."""
     return reports.raw_month_rows(tables.trips_raw(spark, folder), month)
 
 
 def trips_before_batch_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per batch: trips, and those that started before the batch's own month."""
     return reports.trips_before_batch_month(_trips(spark, folder))
 
 
 def boundary_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Start dates whose trips came in several batches, which refreshes recompute across batches."""
     return reports.boundary_dates(_trips(spark, folder))
 
 
 def month_attribution_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips per month by file batch against by calendar month of the start."""
     return reports.month_attribution_gap(_trips(spark, folder))
 
 
 def touched_dates(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """Start dates of one batch's trips: the daily rows its refresh recomputes."""
     return reports.touched_dates(_trips(spark, folder), month)
 
 
 def touched_date_trips(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """Trips of every batch starting on a date one batch touches, so boundary days stay whole."""
     trips = _trips(spark, folder)
     return reports.touched_date_trips(trips, reports.touched_dates(trips, month))
 
@@ -278,41 +315,50 @@ def touched_date_trips(spark: SparkSession, folder: str, month: str = DEFAULT_MO
 
 
 def select_csv_member(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivered archive: its single trip CSV member, or why there is none."""
     return members.select_csv_member(tables.trip_files(spark, folder))
 
 
 def normalize_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each selected CSV header field with the landing column name it maps to."""
     listing = tables.trip_files(spark, folder)
     return members.normalize_headers(members.header_records(members.csv_member_bodies(listing)))
 
 
 def header_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per selected CSV: landing columns missing from its header, extra names and repeated names."""
     listing = tables.trip_files(spark, folder)
     return members.header_drift(members.header_records(members.csv_member_bodies(listing)))
 
 
 def refused_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine list: every archive that cannot be landed, with the first reason."""
     return members.refused_archives(tables.trip_files(spark, folder))
 
 
 def parse_trip_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landable CSV member as all-text landing rows, aligned by column name and tagged."""
     return members.parse_trip_files(tables.trip_files(spark, folder))
 
 
 def delivery_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivered month: archives received, accepted and refused, and records accepted."""
     return members.delivery_inventory(tables.trip_files(spark, folder))
 
 
 def unparsable_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Every non-empty time text, landed or delivered, that is not a valid trip timestamp."""
     parsed = members.parse_trip_files(tables.trip_files(spark, folder))
     return members.unparsable_times(tables.trips_raw(spark, folder), parsed)
 
 
 def missing_months(spark: SparkSession, folder: str) -> DataFrame:
+    """For each valid backfill request, the months of its range with no delivered archive."""
     return requests.missing_months(tables.backfill_requests(spark, folder), tables.trip_files(spark, folder))
 
 
 def validate_backfill_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Per backfill request: valid month text and order, months spanned, and ready to load."""
     listing = tables.trip_files(spark, folder)
     refused = members.refused_archives(listing)
     return requests.validate_backfill_requests(tables.backfill_requests(spark, folder), listing, refused)
@@ -349,17 +395,20 @@ def resume_backfill(spark: SparkSession, folder: str, request_id: int | None = N
 
 
 def refresh_month_trips(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """Refresh one batch of the stored trips from the landing table; returns that batch."""
     wh = _warehouse(spark, folder, "refresh-trips", build=True)
     return refresh.refresh_month_trips(wh, month)
 
 
 def refresh_month_station_activity(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """Refresh one batch of the stored per-station table; returns that batch."""
     wh = _warehouse(spark, folder, "refresh-stations", build=True)
     refresh.refresh_month_trips(wh, month)
     return refresh.refresh_month_station_activity(wh, month)
 
 
 def refresh_touched_dates(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """Refresh the stored daily rows of every date one batch touches; returns those rows."""
     wh = _warehouse(spark, folder, "refresh-dates", build=True)
     refresh.record_old_dates(wh, month)
     refresh.refresh_month_trips(wh, month)
@@ -367,16 +416,19 @@ def refresh_touched_dates(spark: SparkSession, folder: str, month: str = DEFAULT
 
 
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild all four derived tables from the landing table, check them, and summarise them."""
     wh = _warehouse(spark, folder, "full-refresh")
     return refresh.full_refresh(wh).summary
 
 
 def monthly_refresh(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH, full: bool = False) -> DataFrame:
+    """The monthly job: land a month, refresh incrementally, check, and return the summary row."""
     wh = _warehouse(spark, folder, "monthly-refresh", build=True)
     return refresh.monthly_refresh(wh, tables.trip_files(spark, folder), month, full).summary
 
 
 def replay_month_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply every delivered month in publication order incrementally; returns the daily table."""
     wh = _warehouse(spark, folder, "replay", build=True)
     daily, _ = refresh.replay_month_loads(wh, tables.trip_files(spark, folder))
     return daily
@@ -405,10 +457,12 @@ def schema_change_guard(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_daily_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily table kept by a stream over the landing rows, once all rows have arrived."""
     wh = Warehouse(spark, new_work_dir(spark, "stream-daily"))
     return daily_stream.stream_daily_trips(spark, folder, wh, path_glob="trips_raw.parquet")
 
 
 def stream_land_trip_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The landing table after streaming the delivery listing through the landing job."""
     wh = _warehouse(spark, folder, "stream-landing")
     return landing_stream.stream_land_trip_files(spark, folder, wh, path_glob="trip_files.parquet")

@@ -137,10 +137,7 @@ def record_old_dates(wh: Warehouse, month: str) -> None:
     path = _pending_dates_path(wh, month)
     if wh.exists(path):
         return
-    dates = reports.touched_dates(wh.read("trips"), month)
-    staged = wh.staging_path(f"old-dates-{month}")
-    dates.write.mode("errorifexists").parquet(staged)
-    wh._swap_in(staged, path)
+    wh.write_record(path, reports.touched_dates(wh.read("trips"), month))
 
 
 def refresh_month_trips(wh: Warehouse, month: str | None, on_bad_text: str = "raise") -> DataFrame:
@@ -182,15 +179,13 @@ def refresh_touched_dates(wh: Warehouse, month: str) -> DataFrame:
     """
     trips = wh.read("trips")
     new_dates = reports.touched_dates(trips, month)
-    pending = _pending_dates_path(wh, month)
-    dates = new_dates
-    if wh.exists(pending):
-        dates = dates.unionByName(wh.spark.read.schema(new_dates.schema).parquet(pending))
+    old_dates = wh.read_record(_pending_dates_path(wh, month), new_dates.schema)
+    dates = new_dates if old_dates is None else new_dates.unionByName(old_dates)
     touched = sorted({r.started_date for r in dates.distinct().collect()})
     recomputed = marts.daily_trips(trips.where(F.col("started_date").isin(touched)))
     kept = wh.read("daily_trips").where(~F.col("trip_date").isin(touched))
     wh.write_table("daily_trips", kept.unionByName(recomputed), guard=True)
-    wh._delete_own(f"{wh.root}/_refresh/{month}")
+    wh.remove_record(f"{wh.root}/_refresh/{month}")
     return wh.read("daily_trips").where(F.col("trip_date").isin(touched))
 
 
