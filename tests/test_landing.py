@@ -162,3 +162,11 @@ def test_zip_archives_round_trip(spark, scratch):
     assert [r.archive_name for r in archives.list_archives(spark, scratch).collect()] == [
         "202501-bikeshare-tripdata-0000.zip"
     ]
+
+
+def test_empty_header_name_is_text_and_refuses(spark):
+    body = (",".join(HEADER) + ",\n" + ",".join(["x"] * 14) + "\n").encode("utf-8")
+    rows = [member("202501-a.zip", "a.csv", body)]
+    names = members.normalize_headers(members.header_records(listing(spark, rows))).orderBy("position").collect()
+    assert (names[-1].raw_name, names[-1].column_name) == ("", "")
+    assert [r.reason for r in members.refused_archives(listing(spark, rows)).collect()] == ["header_mismatch"]

@@ -125,7 +125,8 @@ def _decode_member(archive: str, member: str, body: bytes, header_only: bool):
         return batch
 
     header = next(reader, None)
-    header = [] if header is None else header
+    # A header name is text as written: an unquoted empty name is '', not NULL.
+    header = [] if header is None else ["" if name is None else name for name in header]
     width = len(header)
     for record_no, fields in enumerate([header] if header_only else _chain(header, reader)):
         cols["archive_name"].append(archive)
