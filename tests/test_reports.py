@@ -83,3 +83,8 @@ def test_temp_views_over_inputs_and_cleaning(spark, folder):
     assert spark.sql("SELECT count(*) AS n FROM trips").collect()[0].n == jobs.clean_trips(spark, folder).count()
     plan = spark.sql("SELECT * FROM trips WHERE source_month = '202506'")._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(source_month), EqualTo(source_month,202506)]" in plan
+
+
+def test_sql_with_bound_parameters(spark, folder):
+    got = tables.run_sql(spark, folder, "SELECT count(*) AS n FROM trips_raw WHERE source_month = :m", {"m": "202506"})
+    assert got.collect()[0].n == jobs.raw_month_rows(spark, folder).collect()[0].raw_rows

@@ -44,3 +44,9 @@ def register_views(spark: SparkSession, folder: str) -> list[str]:
         names.append(name)
     clean_trips(read_table(spark, folder, "trips_raw")).createOrReplaceTempView("trips")
     return names + ["trips"]
+
+
+def run_sql(spark: SparkSession, folder: str, text: str, args: dict | None = None) -> DataFrame:
+    """Run SQL over the views of :func:`register_views`, with named parameters bound by Spark (``:name``)."""
+    register_views(spark, folder)
+    return spark.sql(text, args=args or {})
