@@ -91,7 +91,8 @@ def test_failed_check_marks_the_run_failed(spark, scratch):
     result = refresh.full_refresh(wh)
     assert not result.passed
     assert quality.failed_checks(result.checks) == ["trips.unique(ride_id)"]
-    status = json.loads(wh.read_text(f"{scratch}/_runs/last_run.json"))
+    (name,) = wh.list_names(f"{scratch}/_runs")
+    status = json.loads(wh.read_text(f"{scratch}/_runs/{name}"))
     assert status == {"passed": False, "failed_checks": ["trips.unique(ride_id)"]}
     assert result.summary.collect()[0].total_trips == 10
 

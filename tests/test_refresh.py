@@ -101,7 +101,8 @@ def test_replay_equals_rebuild(spark, scratch, folder):
     raw = refresh.landing(wh).where(~F.col("source_month").isin(failed))
     assert _rows(daily) == _rows(marts.daily_trips(clean.clean_trips(raw)))
     assert refresh.landing(wh).where(F.col("source_month") == "202601").count() > 0
-    assert json.loads(wh.read_text(f"{wh.root}/_replay/outcomes.json")) == [list(o) for o in outcomes]
+    (name,) = wh.list_names(f"{wh.root}/_replay")
+    assert json.loads(wh.read_text(f"{wh.root}/_replay/{name}")) == [list(o) for o in outcomes]
 
 
 def test_incremental_write_refuses_changed_schema(spark, scratch, folder):
@@ -133,6 +134,21 @@ def test_interrupted_swap_rolls_forward(spark, scratch):
     wh._rename(live, trash)  # stopped between the two renames
     assert wh.recover() == ["stopped.json"]
     assert [r.ride_id for r in wh.read("t").collect()] == ["new"]
+    assert wh.exists(trash) and wh.recover() == []
+
+
+def test_stopped_refresh_keeps_its_old_dates(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    july = month_archive("202407", _month_rows("202407"))
+    refresh.monthly_refresh(wh, listing(spark, [july]), "202407")
+    without_r05 = month_archive("202407", [r for r in _month_rows("202407") if r["ride_id"] != "r05"], n=1)
+    refresh.load_month(wh, listing(spark, [without_r05]), "202407")
+    refresh.record_old_dates(wh, "202407")
+    refresh.refresh_month_trips(wh, "202407")  # stopped here, before the daily rows were refreshed
+    restarted = Warehouse(spark, scratch)
+    refresh.incremental_refresh(restarted, "202407")
+    assert _daily(restarted, D(2024, 6, 30)) is None
+    assert_equals_full_rebuild(spark, restarted)
 
 
 def test_batch_filter_prunes_partitions_and_reports_use_no_python(spark, scratch, folder):

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import json
 import re
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Row
@@ -124,20 +125,31 @@ def load_month(wh: Warehouse, listing: DataFrame, month: str) -> DataFrame:
 # ---------------------------------------------------------------- incremental refresh
 
 
-def _pending_dates_path(wh: Warehouse, month: str) -> str:
-    return f"{wh.root}/_refresh/{month}/old_dates"
+def _dates_folder(wh: Warehouse, month: str) -> str:
+    return f"{wh.root}/_refresh/{month}"
+
+
+def _open_date_records(wh: Warehouse, month: str) -> list[str]:
+    """Old-date records of ``month`` whose daily refresh has not finished yet (this run's or a stopped one's)."""
+    folder = _dates_folder(wh, month)
+    return [
+        f"{folder}/{run}"
+        for run in wh.list_names(folder)
+        if wh.exists(f"{folder}/{run}/old_dates") and not wh.exists(f"{folder}/{run}/done")
+    ]
 
 
 def record_old_dates(wh: Warehouse, month: str) -> None:
     """Write down the dates batch ``month`` touches now, before its trips are replaced.
 
-    When an earlier refresh of the month stopped after recording them, its
-    record is kept: those are the dates of the trips that were replaced.
+    When an earlier refresh of the month stopped after recording its dates,
+    that open record is adopted instead: it holds the dates the daily table
+    still reflects.
     """
-    path = _pending_dates_path(wh, month)
-    if wh.exists(path):
+    if _open_date_records(wh, month):
         return
-    wh.write_record(path, reports.touched_dates(wh.read("trips"), month))
+    record = f"{_dates_folder(wh, month)}/{wh.run_id}-{uuid.uuid4().hex[:8]}"
+    wh.write_record(f"{record}/old_dates", reports.touched_dates(wh.read("trips"), month))
 
 
 def refresh_month_trips(wh: Warehouse, month: str | None, on_bad_text: str = "raise") -> DataFrame:
@@ -178,14 +190,16 @@ def refresh_touched_dates(wh: Warehouse, month: str) -> DataFrame:
     an ``IN`` filter, which skips Parquet row groups by their date statistics.
     """
     trips = wh.read("trips")
-    new_dates = reports.touched_dates(trips, month)
-    old_dates = wh.read_record(_pending_dates_path(wh, month), new_dates.schema)
-    dates = new_dates if old_dates is None else new_dates.unionByName(old_dates)
+    dates = reports.touched_dates(trips, month)
+    records = _open_date_records(wh, month)
+    for record in records:
+        dates = dates.unionByName(wh.read_record(f"{record}/old_dates", dates.schema))
     touched = sorted({r.started_date for r in dates.distinct().collect()})
     recomputed = marts.daily_trips(trips.where(F.col("started_date").isin(touched)))
     kept = wh.read("daily_trips").where(~F.col("trip_date").isin(touched))
     wh.write_table("daily_trips", kept.unionByName(recomputed), guard=True)
-    wh.remove_record(f"{wh.root}/_refresh/{month}")
+    for record in records:
+        wh.write_text(f"{record}/done", "")
     return wh.read("daily_trips").where(F.col("trip_date").isin(touched))
 
 
@@ -251,8 +265,8 @@ def summary_row(daily: DataFrame, activity: DataFrame) -> DataFrame:
 def check_and_summarise(wh: Warehouse) -> RunResult:
     """Run the 17 checks on the written tables, record the run's outcome, and summarise.
 
-    The run is marked failed (``passed`` false and a failed status record)
-    when any check fails; nothing is undone.
+    The run is marked failed (``passed`` false, and a status record under
+    ``_runs`` with the failed checks) when any check fails; nothing is undone.
     """
     checks = quality.quality_report(check_tables(wh)).collect()  # 17 rows
     spark = wh.spark
@@ -262,7 +276,7 @@ def check_and_summarise(wh: Warehouse) -> RunResult:
     latest = spark.createDataFrame(latest.collect(), latest.schema)  # five rows
     result = RunResult(summary=summary, checks=checks, latest=latest)
     status = {"passed": result.passed, "failed_checks": quality.failed_checks(checks)}
-    wh.write_text(f"{wh.root}/_runs/last_run.json", json.dumps(status))
+    wh.write_text(f"{wh.root}/_runs/{wh.run_id}-{uuid.uuid4().hex[:8]}.json", json.dumps(status))
     return result
 
 
@@ -309,8 +323,8 @@ def replay_month_loads(wh: Warehouse, listing: DataFrame) -> tuple[DataFrame, li
 
     Outcomes per month: 'loaded'; 'refused' (the load failed, nothing changed);
     'failed' (the landed batch has malformed time text, so it keeps its landed
-    rows but contributes no trips). The outcomes are also written under the
-    warehouse root. Returns the stored daily table and the outcomes.
+    rows but contributes no trips). The outcomes are also written under
+    ``_replay`` in the warehouse, one file per run. Returns the stored daily table and the outcomes.
     """
     if not has_derived_tables(wh):
         full_refresh(wh)
@@ -326,7 +340,7 @@ def replay_month_loads(wh: Warehouse, listing: DataFrame) -> tuple[DataFrame, li
             outcomes.append((month, "loaded"))
         except CleaningFailed:
             outcomes.append((month, "failed"))
-    wh.write_text(f"{wh.root}/_replay/outcomes.json", json.dumps(outcomes))
+    wh.write_text(f"{wh.root}/_replay/{wh.run_id}-{uuid.uuid4().hex[:8]}.json", json.dumps(outcomes))
     return wh.read("daily_trips"), outcomes
 
 
