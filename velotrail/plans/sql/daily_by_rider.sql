@@ -33,6 +33,6 @@ trips AS (
     WHERE micros BETWEEN 60000000 AND 86400000000
 )
 SELECT started_date, started_month, member_casual AS rider_type,
-    CAST(count(*) AS BIGINT) AS trips, avg(duration_seconds) / 60 AS avg_trip_minutes
+    CAST(count(*) AS BIGINT) AS trips, (CAST(sum(duration_seconds) AS DOUBLE) / count(duration_seconds)) / 60 AS avg_trip_minutes
 FROM trips
 GROUP BY started_date, started_month, member_casual

@@ -33,9 +33,9 @@ trips AS (
     WHERE micros BETWEEN 60000000 AND 86400000000
 )
 SELECT started_date,
-    avg(duration_seconds) FILTER (WHERE member_casual = 'casual') / 60 AS casual,
-    avg(duration_seconds) FILTER (WHERE member_casual = 'member') / 60 AS member,
-    avg(duration_seconds) FILTER (WHERE member_casual IS NULL) / 60 AS unknown
+    CAST(sum(duration_seconds) FILTER (WHERE member_casual = 'casual') AS DOUBLE) / count(duration_seconds) FILTER (WHERE member_casual = 'casual') / 60 AS casual,
+    CAST(sum(duration_seconds) FILTER (WHERE member_casual = 'member') AS DOUBLE) / count(duration_seconds) FILTER (WHERE member_casual = 'member') / 60 AS member,
+    CAST(sum(duration_seconds) FILTER (WHERE member_casual IS NULL) AS DOUBLE) / count(duration_seconds) FILTER (WHERE member_casual IS NULL) / 60 AS unknown
 FROM trips
 WHERE started_date BETWEEN DATE '2024-07-01' AND DATE '2025-06-30'
 GROUP BY started_date

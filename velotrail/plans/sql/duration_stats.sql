@@ -33,6 +33,6 @@ trips AS (
     WHERE micros BETWEEN 60000000 AND 86400000000
 )
 SELECT member_casual AS rider_type,
-    avg(duration_seconds) / 60 AS avg_duration_minutes,
+    (CAST(sum(duration_seconds) AS DOUBLE) / count(duration_seconds)) / 60 AS avg_duration_minutes,
     CAST(median(duration_seconds) AS DOUBLE) / 60 AS median_duration_minutes
 FROM trips GROUP BY member_casual ORDER BY rider_type NULLS LAST

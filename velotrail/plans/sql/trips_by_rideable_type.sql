@@ -15,7 +15,7 @@ trips AS (
     FROM typed
     WHERE epoch_us(ended_at) - epoch_us(started_at) BETWEEN 60000000 AND 86400000000
 )
-SELECT started_month, rideable_type, CAST(count(*) AS BIGINT) AS trips, avg(duration_seconds) / 60 AS avg_trip_minutes
+SELECT started_month, rideable_type, CAST(count(*) AS BIGINT) AS trips, (CAST(sum(duration_seconds) AS DOUBLE) / count(duration_seconds)) / 60 AS avg_trip_minutes
 FROM trips
 GROUP BY started_month, rideable_type
 ORDER BY started_month, rideable_type NULLS LAST
