@@ -37,23 +37,17 @@ def strict_timestamp(c: Column | str, label: str) -> Column:
     explicitly, so it does not depend on the session's ANSI setting.
     """
     text = empty_to_null(c)
-    parsed = text.try_cast("timestamp_ntz")
-    return (
-        F.when(text.isNull(), F.lit(None).cast("timestamp_ntz"))
-        .when(text.rlike(TIME_TEXT_PATTERN) & parsed.isNotNull(), parsed)
-        .otherwise(F.raise_error(F.concat(F.lit(f"malformed {label} text: "), text)).cast("timestamp_ntz"))
-    )
+    # One format check and one parse per row; coalesce reaches raise_error only when both fail.
+    parsed = F.when(text.rlike(TIME_TEXT_PATTERN), text.try_cast("timestamp_ntz"))
+    failure = F.raise_error(F.concat(F.lit(f"malformed {label} text: "), text)).cast("timestamp_ntz")
+    return F.when(text.isNotNull(), F.coalesce(parsed, failure))
 
 
 def strict_double(c: Column | str, label: str) -> Column:
     """Parse coordinate text as ``double``; NULL or '' give NULL, text that is not a number fails the job."""
     text = empty_to_null(c)
-    parsed = text.try_cast("double")
-    return (
-        F.when(text.isNull(), F.lit(None).cast("double"))
-        .when(parsed.isNotNull(), parsed)
-        .otherwise(F.raise_error(F.concat(F.lit(f"malformed {label} text: "), text)).cast("double"))
-    )
+    failure = F.raise_error(F.concat(F.lit(f"malformed {label} text: "), text)).cast("double")
+    return F.when(text.isNotNull(), F.coalesce(text.try_cast("double"), failure))
 
 
 def is_valid_time_text(c: Column | str) -> Column:

@@ -7,6 +7,8 @@ and prunes partitions of a partitioned landing table.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,8 +49,15 @@ def _typed(raw: DataFrame) -> DataFrame:
 
 
 def _valid_length(seconds: Column, min_seconds: int, max_seconds: int) -> Column:
-    # A NULL time gives a NULL length, so this also requires both times and end after start.
-    return seconds.between(min_seconds, max_seconds)
+    """``min <= seconds <= max`` as one comparison, so the length (two time parses) is computed once.
+
+    Catalyst inlines the typed columns into the filter, and ``between`` would
+    evaluate the length twice. A NULL time gives a NULL length, so this also
+    requires both times and an end after the start.
+    """
+    middle = Decimal(min_seconds + max_seconds) / 2
+    half_width = Decimal(max_seconds - min_seconds) / 2
+    return F.abs(seconds - F.lit(middle)) <= F.lit(half_width)
 
 
 def clean_trips(
