@@ -161,3 +161,13 @@ def test_batch_filter_prunes_partitions_and_reports_use_no_python(spark, scratch
     for name in ["daily_trips", "station_activity", "kpi_report", "duration_stats", "quality_report", "top_station_share"]:
         text = getattr(jobs, name)(spark, folder)._jdf.queryExecution().executedPlan().toString()
         assert "PythonUDF" not in text and "EvalPython" not in text, name
+
+
+def test_any_load_order_equals_a_full_rebuild(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    archives = {m: month_archive(m, _month_rows(m)) for m in ("202407", "202408", "202411")}
+    every = listing(spark, list(archives.values()))
+    for month in ("202411", "202408", "202407", "202408"):
+        refresh.monthly_refresh(wh, every, month)
+        assert_equals_full_rebuild(spark, wh)
+    assert _daily(wh, D(2024, 7, 31)) == (2, Decimal("15.00"))

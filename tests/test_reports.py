@@ -88,3 +88,10 @@ def test_temp_views_over_inputs_and_cleaning(spark, folder):
 def test_sql_with_bound_parameters(spark, folder):
     got = tables.run_sql(spark, folder, "SELECT count(*) AS n FROM trips_raw WHERE source_month = :m", {"m": "202506"})
     assert got.collect()[0].n == jobs.raw_month_rows(spark, folder).collect()[0].raw_rows
+
+
+def test_concentration_curve_ends_at_one(spark, path):
+    rows = jobs.station_concentration(spark, path).orderBy("station_rank").collect()
+    assert [r.station_rank for r in rows] == list(range(1, len(rows) + 1))
+    assert rows[-1].cumulative_share == 1.0 and rows[-1].station_pct == 1.0
+    assert all(a.cumulative_share < b.cumulative_share for a, b in zip(rows, rows[1:]))
