@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import zipfile
 
-import pytest
 from pyspark.sql import functions as F
 
 from tests.listing import csv_text, listing, member

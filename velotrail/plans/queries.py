@@ -10,7 +10,6 @@ its landing table from ``trips_raw``, run, and return what the job reports.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from velotrail import schemas
 from velotrail.operators import clean, marts, quality, reports
