@@ -219,6 +219,23 @@ def trips_by_rideable_type(trips: DataFrame) -> DataFrame:
     )
 
 
+def station_flows(trips: DataFrame) -> DataFrame:
+    """Trips and unrounded mean minutes per start and end station name pair (both known), busiest first.
+
+    Pairs are bounded by the station count squared and combined map-side, so a
+    hot pair costs no more than any other.
+    """
+    return (
+        trips.where(F.col("start_station_name").isNotNull() & F.col("end_station_name").isNotNull())
+        .groupBy("start_station_name", "end_station_name")
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            (F.avg("duration_seconds") / F.lit(60)).alias("avg_trip_minutes"),
+        )
+        .orderBy(F.desc("trips"), "start_station_name", "end_station_name")
+    )
+
+
 def station_name_ids(trips: DataFrame) -> DataFrame:
     """Start station names seen with more than one station id, with the ids and the trips under that name.
 
@@ -408,6 +425,18 @@ def trips_before_batch_month(trips: DataFrame) -> DataFrame:
     )
 
 
+def late_deliveries(trips: DataFrame) -> DataFrame:
+    """Per batch: trips, the overnight tail (started on the last day of the month before the batch's month)
+    and the trips started earlier still, which arrived late rather than by crossing midnight."""
+    batch_start = month_from_text("source_month")
+    started = F.col("started_date")
+    return trips.groupBy("source_month").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count_if(started == F.date_sub(batch_start, 1)).alias("overnight_trips"),
+        F.count_if(started < F.date_sub(batch_start, 1)).alias("late_trips"),
+    )
+
+
 def boundary_dates(trips: DataFrame) -> DataFrame:
     """Start dates whose trips arrived in two or more batches, with the batch count and all their trips."""
     per_batch = trips.groupBy("started_date", "source_month").agg(F.count(F.lit(1)).alias("_n"))

@@ -153,6 +153,16 @@ def trips_by_rideable_type(spark: SparkSession, folder: str) -> DataFrame:
     return reports.trips_by_rideable_type(_trips(spark, folder))
 
 
+def station_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and mean minutes per start and end station pair, busiest first."""
+    return reports.station_flows(_trips(spark, folder))
+
+
+def late_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Per batch: trips, the overnight tail from the previous month, and trips that arrived late."""
+    return reports.late_deliveries(_trips(spark, folder))
+
+
 def station_name_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Start station names seen with more than one station id, which station reports merge."""
     return reports.station_name_ids(_trips(spark, folder))
