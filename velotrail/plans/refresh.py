@@ -111,6 +111,7 @@ def load_month(wh: Warehouse, listing: DataFrame, month: str) -> DataFrame:
     archive_rows = selection.collect()  # one row per archive of one month
     if not archive_rows:
         raise LoadRefused(f"no archive delivered for {month}")
+    selection = wh.spark.createDataFrame(archive_rows, selection.schema)
     refused = members.refused_archives(archives, records, selection, allow_missing_columns=True)
     refused_rows = refused.collect()
     if refused_rows:
