@@ -169,3 +169,11 @@ def test_empty_header_name_is_text_and_refuses(spark):
     names = members.normalize_headers(members.header_records(listing(spark, rows))).orderBy("position").collect()
     assert (names[-1].raw_name, names[-1].column_name) == ("", "")
     assert [r.reason for r in members.refused_archives(listing(spark, rows)).collect()] == ["header_mismatch"]
+
+
+def test_empty_file_is_refused_even_when_columns_may_be_missing(spark):
+    rows = [member("202501-empty.zip", "e.csv", b""), member("202501-blank.zip", "b.csv", b"\n")]
+    for lenient in (False, True):
+        got = {r.archive_name: r.reason
+               for r in members.refused_archives(listing(spark, rows), allow_missing_columns=lenient).collect()}
+        assert got == {"202501-empty.zip": "header_mismatch", "202501-blank.zip": "header_mismatch"}

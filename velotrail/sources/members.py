@@ -235,8 +235,9 @@ def refused_archives(
 ) -> DataFrame:
     """Every archive that cannot be landed, with the first reason: no_csv, several_csv, ragged_record, header_mismatch.
 
-    ``allow_missing_columns`` accepts a header that lacks landing columns (they
-    land as NULL) while extra or repeated names still refuse the archive.
+    ``allow_missing_columns`` accepts a header that lacks some landing columns
+    (they land as NULL) while extra or repeated names, or a header without any
+    landing column, still refuse the archive.
     Header-only files are not refused; values are not validated here.
     """
     if records is None or selection is None:
@@ -249,7 +250,10 @@ def refused_archives(
     )
     drift = header_drift(records.where(F.col("record_no") == 0))
     bad_header = (F.size("extra") > 0) | (F.size("repeated") > 0)
-    if not allow_missing_columns:
+    if allow_missing_columns:
+        # Missing columns land as NULL, but a file without any landing column (an empty header) is refused.
+        bad_header = bad_header | (F.size("missing") == len(SOURCE_COLUMNS))
+    else:
         bad_header = bad_header | (F.size("missing") > 0)
     mismatched = drift.where(bad_header).select("archive_name").withColumn("_mismatch", F.lit(True))
     reason = (
