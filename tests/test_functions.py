@@ -77,3 +77,24 @@ def test_touched_dates_are_broadcast_to_a_semi_join(spark):
     plan = joined._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
     assert sorted(r.ride_id for r in joined.collect()) == ["r1", "r2", "r3"]
+
+
+TRIP_REPORTS = [
+    "clean_trips", "daily_trips", "station_monthly", "station_activity", "trips_by_month", "trips_by_month_rider",
+    "trips_by_weekday", "trips_by_hour", "duration_stats", "duration_median_approx", "top_stations", "kpi_report",
+    "trips_by_rideable_type", "station_name_ids", "station_flows", "rider_trend", "rider_trend_preview",
+    "trips_pivot", "rider_share", "duration_pivot", "station_rank", "station_concentration", "top_station_share",
+    "daily_summary", "station_summary", "latest_days", "duplicate_ride_ids", "raw_not_null_checks",
+    "trips_not_null_checks", "check_rider_values", "check_station_month_key", "raw_batch_counts", "raw_month_rows",
+    "trips_before_batch_month", "late_deliveries", "boundary_dates", "month_attribution_gap", "touched_dates",
+    "touched_date_trips",
+]
+
+
+@pytest.mark.parametrize("name", TRIP_REPORTS)
+def test_trip_reports_plan_no_python(spark, folder, name):
+    from velotrail.plans import queries as jobs
+
+    plan = getattr(jobs, name)(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "PythonUDF" not in plan and "EvalPython" not in plan and "MapInArrow" not in plan
+    assert "FileScan parquet" in plan
