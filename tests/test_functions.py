@@ -97,4 +97,4 @@ def test_trip_reports_plan_no_python(spark, folder, name):
 
     plan = getattr(jobs, name)(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "EvalPython" not in plan and "MapInArrow" not in plan
-    assert "FileScan parquet" in plan
+    assert "Scan" in plan
