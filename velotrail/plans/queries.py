@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from velotrail import schemas
 from velotrail.operators import clean, marts, quality, reports
 from velotrail.plans import refresh
-from velotrail.session import materialize, new_work_dir
+from velotrail.session import new_work_dir, stage
 from velotrail.sources import members, requests, tables
 from velotrail.streaming import daily as daily_stream
 from velotrail.streaming import landing as landing_stream
@@ -41,7 +41,7 @@ def _monthly(spark: SparkSession, folder: str) -> DataFrame:
 def _activity(spark: SparkSession, folder: str) -> DataFrame:
     # The per-batch table is small (batches x stations); materialising it once lets the
     # all-time total re-read it instead of re-cleaning the landing rows.
-    return marts.station_activity(materialize(_monthly(spark, folder)))
+    return marts.station_activity(stage(_monthly(spark, folder)), "shared")
 
 
 def _daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -261,8 +261,8 @@ def check_station_month_key(spark: SparkSession, folder: str) -> DataFrame:
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """The 17 declared checks over the landing rows and the tables derived from them."""
     raw = tables.trips_raw(spark, folder)
-    trips = materialize(clean.clean_trips(raw))
-    monthly = materialize(marts.station_monthly(trips))
+    trips = stage(clean.clean_trips(raw), "shared")
+    monthly = stage(marts.station_monthly(trips), "shared")
     return quality.quality_report(
         quality.CheckTables(
             trips_raw=raw,
@@ -276,8 +276,8 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconcile_marts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the daily and station tables add up against the clean trips, one row per law."""
-    trips = materialize(_trips(spark, folder))
-    monthly = materialize(marts.station_monthly(trips))
+    trips = stage(_trips(spark, folder), "shared")
+    monthly = stage(marts.station_monthly(trips), "shared")
     return quality.reconcile_marts(trips, marts.daily_trips(trips), monthly, marts.station_activity(monthly))
 
 

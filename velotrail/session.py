@@ -8,9 +8,10 @@ fail a cast instead of silently becoming NULL.
 
 from __future__ import annotations
 
+import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -46,14 +47,17 @@ def require_ansi(spark: SparkSession) -> None:
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder for job state: ``spark.checkpoint.dir``.
 
-    Falls back to the SQL warehouse folder when no checkpoint folder is set;
-    both are shared storage on a cluster. Never a machine-local temp folder.
+    A local session without that setting uses the SQL warehouse folder. On a
+    cluster the default warehouse folder is a path on each machine's own disk,
+    so there a missing setting is an error instead.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
@@ -63,12 +67,12 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/velotrail-{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df):
-    """Write ``df`` once to the session's checkpoint folder and read it back, cutting its lineage.
+def stage(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared root and read it back.
 
-    Used where several plans read the same intermediate. Without a checkpoint
-    folder the frame is returned as it is (still correct, recomputed per use).
+    Used where several plans read the same intermediate: it is computed once,
+    its lineage is cut, and every executor can read it again after a loss.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
