@@ -26,13 +26,12 @@ def plain_measures(text):
 
 
 def test_quality_measures_match_plain_counts(odd_docs):
-    rows = quality.judge(odd_docs).select("text", "kept", "quality.*").toDF(
-        "text", "clash", "word_chars", "n_symbols", "n_words", "n_stop_words", "n_repeat_words", "n_lines", "n_dup_lines", "base_failed", "good", "broken").collect()
+    rows = quality.judge(odd_docs).select("text", F.col("kept").alias("clash"), "quality").collect()
     for r in rows:
-        want = plain_measures(r["text"])
-        assert (r["n_words"], r["word_chars"], r["n_symbols"], r["n_dup_lines"], r["n_repeat_words"]) == want
-        assert r["base_failed"] == (want[0] < 20 or 100 * want[4] > 30 * want[0])
-        assert r["clash"] == "clash" and not (r["base_failed"] and r["good"])
+        want, found = plain_measures(r["text"]), r["quality"]
+        assert (found["n_words"], found["word_chars"], found["n_symbols"], found["n_dup_lines"], found["n_repeat_words"]) == want
+        assert found["base_failed"] == (want[0] < 20 or 100 * want[4] > 30 * want[0])
+        assert found["kept"] == (not found["broken"]) and r["clash"] == "clash"
 
 
 def test_quality_is_one_projection(odd_docs):

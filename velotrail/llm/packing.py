@@ -60,7 +60,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048,
                     packed = ids[max(0, stop - capacity) if piece else 0:stop].tobytes()
                     rows.append((doc_id, piece, stop - len(packed) // 4, len(packed) // 4, zlib.crc32(packed), packed))
                     held += len(packed)
-                if held > 16_000_000:
+                if held > 4_000_000:
                     yield frame(rows)
                     rows, held = [], 0
             yield frame(rows)

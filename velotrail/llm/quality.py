@@ -9,6 +9,7 @@ Words are runs of characters other than spaces, tabs and line breaks.
 
 from __future__ import annotations
 
+import functools
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -54,23 +55,22 @@ RULES = [
 ]
 
 
-def measures(text: Column) -> dict[str, Column]:
-    """Every measure of a text as an expression; a null text counts as empty."""
+def measures(text: Column) -> Column:
+    """Every measure of a text, in a struct; a null text counts as empty."""
     text = F.coalesce(text, F.lit(""))
     trimmed = F.btrim(text, F.lit(BLANK))
     words = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"[\x20\x09-\x0D]+"))
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(BLANK)) != "")
+    cases = [case(word) for word in STOP_WORDS for case in (str, str.capitalize, str.upper)]
+    count = lambda value, name: value.cast("long").alias(name)
     by_word = let(words, lambda w: F.struct(
-        F.size(w).cast("long").alias("n_words"),
-        F.size(F.filter(w, lambda x: F.lower(x).isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
-        _repeated_words(w).alias("n_repeat_words")))
+        count(F.size(w), "n_words"),
+        count(F.length(F.array_join(w, "")), "word_chars"),
+        count(F.size(F.filter(w, lambda x: x.isin(cases))), "n_stop_words"),
+        count(_repeated_words(w), "n_repeat_words")))
     by_line = let(lines, lambda x: F.struct(
-        F.size(x).cast("long").alias("n_lines"), (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines")))
-    return {
-        "by_word": by_word, "by_line": by_line,
-        "word_chars": F.length(F.translate(text, BLANK, "")).cast("long"),
-        "n_symbols": (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long"),
-    }
+        count(F.size(x), "n_lines"), count(F.size(x) - F.size(F.array_distinct(x)), "n_dup_lines")))
+    return F.struct(by_word.alias("by_word"), by_line.alias("by_line"), count(F.regexp_count(text, F.lit(f"[{SYMBOLS}]")), "n_symbols"))
 
 
 def _repeated_words(words: Column) -> Column:
@@ -99,11 +99,15 @@ def judge(docs: DataFrame, rules: list[Rule] = RULES, into: str = "quality") ->
     All rows and columns stay; a column already called ``into`` is replaced. Null
     and empty texts have no words and fail the base rules.
     """
-    kept = [c for c in docs.columns if c != into]
-    found = docs.select(*kept, F.struct(*(c.alias(n) for n, c in measures(F.col("text")).items())).alias(into))
-    m = {n: F.col(into)[n] for n in ("word_chars", "n_symbols")}
-    m |= {n: F.col(into)["by_word"][n] for n in ("n_words", "n_stop_words", "n_repeat_words")}
-    m |= {n: F.col(into)["by_line"][n] for n in ("n_lines", "n_dup_lines")}
+    # The whole verdict is one expression that uses the measures by name, so that a
+    # filter on it, which Spark moves below the projection, computes them once.
+    return docs.select(*(c for c in docs.columns if c != into), let(measures(F.col("text")), lambda found: _verdict(found, rules)).alias(into))
+
+
+def _verdict(found: Column, rules: list[Rule]) -> Column:
+    m = {"n_symbols": found["n_symbols"]}
+    m |= {n: found["by_word"][n] for n in ("n_words", "word_chars", "n_stop_words", "n_repeat_words")}
+    m |= {n: found["by_line"][n] for n in ("n_lines", "n_dup_lines")}
 
     def breaks(rule: Rule) -> Column:
         # Compare products, not quotients: no division by zero, and whole-number bounds stay exact.
@@ -112,13 +116,10 @@ def judge(docs: DataFrame, rules: list[Rule] = RULES, into: str = "quality") ->
         high = F.lit(False) if rule.most is None else m[rule.measure] * 100 > F.lit(rule.most * 100) * per
         return low | high
 
+    any_of = lambda table: functools.reduce(Column.__or__, map(breaks, table), F.lit(False))
     broken = F.array_compact(F.array(*(F.when(breaks(r), F.lit(r.name)) for r in [*BASE_RULES, *rules])))
-    base_failed = F.lit(False)
-    for rule in BASE_RULES:
-        base_failed = base_failed | breaks(rule)
-    return found.select(*kept, F.struct(
-        *(c.alias(n) for n, c in m.items()), base_failed.alias("base_failed"),
-        (F.size(broken) == 0).alias("kept"), broken.alias("broken")).alias(into))
+    return F.struct(*(c.alias(n) for n, c in m.items()), any_of(BASE_RULES).alias("base_failed"),
+                    (~any_of([*BASE_RULES, *rules])).alias("kept"), broken.alias("broken"))
 
 
 def keep_good(docs: DataFrame, rules: list[Rule] = RULES) -> DataFrame:

@@ -29,7 +29,7 @@ _UNEVEN = ["  ", " \n", "\n ", "\n\n", *(chr(c) for c in range(0x3001) if chr(c)
 class WordEncoder:
     """Encodes texts to numpy arrays of ids, remembering up to ``keep`` words."""
 
-    def __init__(self, definition: bytes, keep: int = 600_000):
+    def __init__(self, definition: bytes, keep: int = 250_000):
         self.tokenizer = Tokenizer.from_str(definition.decode("utf-8"))
         self.tokenizer.encode_special_tokens = True  # a special token's name in a text is ordinary text
         self.size = self.tokenizer.get_vocab_size()
@@ -39,7 +39,7 @@ class WordEncoder:
         for token, i in self.tokenizer.get_vocab(with_added_tokens=False).items():
             self.starts[i] = token[0] in "\u0120\u010a"
 
-    def encode(self, texts: Iterable[str | None], batch_chars: int = 2_000_000) -> Iterator[np.ndarray]:
+    def encode(self, texts: Iterable[str | None], batch_chars: int = 1_000_000) -> Iterator[np.ndarray]:
         """The ids of each text in turn; a null text has none."""
         waiting: list[str] = []
         held = 0
