@@ -57,9 +57,9 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048,
                 ids = np.append(ids, np.uint32(end_id)).astype("<u4")
                 first = len(ids) % capacity or capacity
                 for piece, stop in enumerate(range(first, len(ids) + 1, capacity)):
-                    packed = ids[max(0, stop - capacity) if piece else 0:stop].tobytes()
-                    rows.append((doc_id, piece, stop - len(packed) // 4, len(packed) // 4, zlib.crc32(packed), packed))
-                    held += len(packed)
+                    part = ids[stop - capacity if piece else 0:stop]
+                    rows.append((doc_id, piece, stop - len(part), len(part), zlib.crc32(part), part.tobytes() if keep_ids else None))
+                    held += 4 * len(part)
                 if held > 4_000_000:
                     yield frame(rows)
                     rows, held = [], 0

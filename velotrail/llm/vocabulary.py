@@ -29,7 +29,7 @@ _UNEVEN = ["  ", " \n", "\n ", "\n\n", *(chr(c) for c in range(0x3001) if chr(c)
 class WordEncoder:
     """Encodes texts to numpy arrays of ids, remembering up to ``keep`` words."""
 
-    def __init__(self, definition: bytes, keep: int = 250_000):
+    def __init__(self, definition: bytes, keep: int = 400_000):
         self.tokenizer = Tokenizer.from_str(definition.decode("utf-8"))
         self.tokenizer.encode_special_tokens = True  # a special token's name in a text is ordinary text
         self.size = self.tokenizer.get_vocab_size()
