@@ -146,7 +146,8 @@ def test_validate_backfill_requests(spark, case):
     assert got == exp.ready()
 
 
-def test_schema_guard_accepts_current_code(spark, folder):
+def test_schema_guard_accepts_only_an_unchanged_schema(spark, folder):
     rows = jobs.schema_change_guard(spark, folder).collect()
     assert {r.table_name for r in rows} == set(schemas.DERIVED_TABLES)
-    assert all(r.accepted and not (r.added or r.removed or r.retyped) for r in rows)
+    assert all(r.table_unchanged and r.accepted == (r.change == "none") for r in rows)
+    assert all(bool(r[c]) == (r.change == c) for r in rows for c in ("added", "removed", "retyped"))

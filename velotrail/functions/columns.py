@@ -11,11 +11,19 @@ from pyspark.sql import functions as F
 
 from velotrail.schemas import RIDER_TYPES
 
+# The very end of a text; ``$`` would also match before a line break that ends it.
+_END = r"(?![\s\S])"
+
 # Trip time text: 'YYYY-MM-DD HH:MM:SS', optionally '.' and 1 to 6 fraction digits.
-TIME_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+TIME_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?" + _END
 
 # Batch tag text: 'YYYYMM' with month 01 to 12.
-MONTH_TEXT_PATTERN = r"^[0-9]{4}(0[1-9]|1[0-2])$"
+MONTH_TEXT_PATTERN = r"^[0-9]{4}(0[1-9]|1[0-2])" + _END
+
+
+# A plain decimal number, optionally signed or with an exponent. Spark's cast also
+# takes type suffixes ('1.5d') and white space around the number.
+NUMBER_TEXT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?" + _END
 
 
 def _col(c: Column | str) -> Column:
@@ -47,7 +55,7 @@ def strict_double(c: Column | str, label: str) -> Column:
     """Parse coordinate text as ``double``; NULL or '' give NULL, text that is not a number fails the job."""
     text = empty_to_null(c)
     failure = F.raise_error(F.concat(F.lit(f"malformed {label} text: "), text)).cast("double")
-    return F.when(text.isNotNull(), F.coalesce(text.try_cast("double"), failure))
+    return F.when(text.isNotNull(), F.coalesce(F.when(text.rlike(NUMBER_TEXT_PATTERN), text.try_cast("double")), failure))
 
 
 def is_valid_time_text(c: Column | str) -> Column:

@@ -1,6 +1,6 @@
 """Header-name slugs: the landing column name a CSV header field maps to.
 
-A slug reduces accented letters to plain ASCII, lower-cases, turns every run of
+A slug drops accents and other marks from letters, lower-cases, turns every run of
 characters other than ``a-z`` and ``0-9`` into one ``_`` and strips ``_`` from
 both ends, so ``'Ride ID'`` becomes ``'ride_id'``. Spark has no Unicode
 normalisation function, so the slug runs as a small vectorised pandas UDF over
@@ -31,8 +31,8 @@ def slug_text(name: str | None) -> str | None:
     """The slug of one header name; None stays None."""
     if name is None:
         return None
-    ascii_text = unicodedata.normalize("NFKD", name).encode("ascii", "ignore").decode("ascii")
-    return _NON_ALNUM.sub("_", ascii_text.lower()).strip("_")
+    plain = "".join(c for c in unicodedata.normalize("NFKD", name) if not unicodedata.combining(c))
+    return _NON_ALNUM.sub("_", plain.lower()).strip("_")
 
 
 @F.pandas_udf(T.StringType())

@@ -75,8 +75,10 @@ def clean_trips(
     """
     typed = _typed(raw)
     seconds = exact_seconds("started_at", "ended_at")
+    # Asking for both times makes malformed text fail the job even where the other time is missing.
+    timed = ~(F.col("started_at").isNull() & F.col("ended_at").isNull())
     return (
-        typed.where(_valid_length(seconds, min_seconds, max_seconds))
+        typed.where(timed & _valid_length(seconds, min_seconds, max_seconds))
         .withColumn("duration_seconds", F.round(seconds, 0).cast("long"))
         .withColumn("started_date", F.to_date("started_at"))
         .withColumn("started_month", month_start("started_at"))
@@ -103,7 +105,8 @@ def quarantine_invalid_trips(
     ended = strict_timestamp("ended_at", "ended_at")
     seconds = exact_seconds(started, ended)
     reason = (
-        F.when(started.isNull(), F.lit("no_start"))
+        # Adding nothing from the end time still parses it, so malformed text fails the job here too.
+        F.when(started.isNull(), F.concat(F.lit("no_start"), F.left(F.coalesce(ended.cast("string"), F.lit("")), F.lit(0))))
         .when(ended.isNull(), F.lit("no_end"))
         .when(ended <= started, F.lit("not_after_start"))
         .when(seconds < min_seconds, F.lit("under_1_minute"))

@@ -72,48 +72,41 @@ def trips_by_hour(trips: DataFrame) -> DataFrame:
     )
 
 
+def _duration_histogram(trips: DataFrame, rider_column: str) -> DataFrame:
+    """Trips, mean and exact median of whole-second durations per rider type.
+
+    Trips are first counted per rider type and second, at most 86,341 values each,
+    so a very frequent rider type is spread over all tasks and no task merges raw values.
+    """
+    counts = trips.groupBy(F.col(rider_column).alias("rider_type"), "duration_seconds").agg(F.count(F.lit(1)).alias("_n"))
+    return histogram_stats(counts, ["rider_type"], "duration_seconds", "_n")
+
+
 def duration_stats(trips: DataFrame, rider_column: str = "rider_type") -> DataFrame:
     """Mean and exact interpolated median of whole-second durations, in minutes, per rider type."""
-    return (
-        trips.groupBy(F.col(rider_column).alias("rider_type"))
-        .agg(
-            (F.avg("duration_seconds") / F.lit(60)).alias("avg_duration_minutes"),
-            (F.median("duration_seconds") / F.lit(60)).alias("median_duration_minutes"),
-        )
-        .orderBy(F.col("rider_type").asc_nulls_last())
-    )
+    return _duration_histogram(trips, rider_column).select(
+        "rider_type",
+        (F.col("_mean") / F.lit(60)).alias("avg_duration_minutes"),
+        (F.col("_median") / F.lit(60)).alias("median_duration_minutes"),
+    ).orderBy(F.col("rider_type").asc_nulls_last())
 
 
 def duration_median_approx(trips: DataFrame, rider_column: str = "rider_type") -> DataFrame:
-    """Approximate median minutes per rider type, for trip tables too large for an exact median.
+    """Median minutes per rider type for very large trip tables, as one of the group's own values.
 
-    Large groups use ``percentile_approx`` (a mergeable quantile sketch; rank
-    error at most ``1 / accuracy`` of the group). Groups under 50 rows get the
-    exact interpolated median instead: their keys are found first and only
-    their rows take the exact path, so the exact aggregate never sees a big
-    group.
+    The counts per second already give the exact ranks, so the result is the value
+    at the lower middle rank. Groups under 50 rows get the exact interpolated median.
     """
-    minutes = F.col("duration_seconds") / F.lit(60)
-    keyed = trips.select(F.col(rider_column).alias("rider_type"), minutes.alias("_minutes"))
-    approx = keyed.groupBy("rider_type").agg(
-        F.count(F.lit(1)).alias("trips"),
-        F.percentile_approx("_minutes", 0.5, APPROX_MEDIAN_ACCURACY).alias("_approx"),
-    )
-    small = approx.where(F.col("trips") < APPROX_MEDIAN_EXACT_BELOW).select(F.col("rider_type").alias("_key"))
-    exact = (
-        keyed.join(F.broadcast(small), keyed["rider_type"].eqNullSafe(small["_key"]), "left_semi")
-        .groupBy(F.col("rider_type").alias("_key"))
-        .agg(F.median("_minutes").alias("_exact"))
-    )
-    return (
-        approx.join(exact, approx["rider_type"].eqNullSafe(exact["_key"]), "left")
-        .select(
-            "rider_type",
-            "trips",
-            F.coalesce("_exact", "_approx").cast("double").alias("approx_median_minutes"),
-        )
-        .orderBy(F.col("rider_type").asc_nulls_last())
-    )
+    counts = trips.groupBy(F.col(rider_column).alias("rider_type"), "duration_seconds").agg(F.count(F.lit(1)).alias("_n"))
+    by_type = Window.partitionBy("rider_type")
+    running = by_type.orderBy("duration_seconds").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.withColumn("_cum", F.sum("_n").over(running)).withColumn("trips", F.sum("_n").over(by_type))
+    at = lambda rank: F.min(F.when(F.col("_cum") >= rank, F.col("duration_seconds")))
+    lower, upper = at(F.floor((F.col("trips") + 1) / 2)), at(F.floor(F.col("trips") / 2) + 1)
+    middle = ranked.groupBy("rider_type", "trips").agg(lower.alias("_lower"), upper.alias("_upper"))
+    exact = (F.col("_lower") + F.col("_upper")) / F.lit(2)
+    seconds = F.when(F.col("trips") < APPROX_MEDIAN_EXACT_BELOW, exact).otherwise(F.col("_lower").cast("double"))
+    return middle.select("rider_type", "trips", (seconds / F.lit(60)).alias("approx_median_minutes")).orderBy(F.col("rider_type").asc_nulls_last())
 
 
 def top_stations(trips: DataFrame, k: int = TOP_STATIONS_K) -> DataFrame:
@@ -407,7 +400,10 @@ def latest_days(daily: DataFrame, n: int = LATEST_DAYS_K) -> DataFrame:
 
 def raw_batch_counts(raw: DataFrame) -> DataFrame:
     """Landing rows per batch plus a grand-total row whose ``source_month`` is NULL."""
-    return raw.rollup("source_month").agg(F.count(F.lit(1)).alias("raw_rows"))
+    counts = raw.groupBy("source_month").agg(F.count(F.lit(1)).alias("raw_rows"))
+    # A rollup would leave out the total of an empty table.
+    total = raw.agg(F.count(F.lit(1)).alias("raw_rows")).select(F.lit(None).cast("string").alias("source_month"), "raw_rows")
+    return counts.unionByName(total)
 
 
 def raw_month_rows(raw: DataFrame, month: str) -> DataFrame:

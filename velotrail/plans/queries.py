@@ -10,6 +10,7 @@ its landing table from ``trips_raw``, run, and return what the job reports.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from velotrail import schemas
 from velotrail.operators import clean, marts, quality, reports
@@ -18,9 +19,11 @@ from velotrail.session import new_work_dir, stage
 from velotrail.sources import members, requests, tables
 from velotrail.streaming import daily as daily_stream
 from velotrail.streaming import landing as landing_stream
-from velotrail.warehouse import Warehouse, schema_difference
+from velotrail.warehouse import SchemaChangeError, Warehouse, schema_difference
 
 DEFAULT_MONTH = "202506"
+# The trip columns that the checks and the tables under them read.
+_CHECKED_COLUMNS = ["source_month", "ride_id", "started_at", "ended_at", "started_date", "member_casual", "start_station_name"]
 
 
 # ---------------------------------------------------------------- shared inputs
@@ -41,7 +44,7 @@ def _monthly(spark: SparkSession, folder: str) -> DataFrame:
 def _activity(spark: SparkSession, folder: str) -> DataFrame:
     # The per-batch table is small (batches x stations); materialising it once lets the
     # all-time total re-read it instead of re-cleaning the landing rows.
-    return marts.station_activity(stage(_monthly(spark, folder)), "shared")
+    return marts.station_activity(stage(_monthly(spark, folder), "station-monthly"))
 
 
 def _daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -259,11 +262,14 @@ def check_station_month_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The 17 declared checks over the landing rows and the tables derived from them."""
+    """The 17 declared checks over the landing rows and the tables derived from them.
+
+    The run leaves a record under ``_runs`` in its folder, marked failed when any check fails.
+    """
     raw = tables.trips_raw(spark, folder)
-    trips = stage(clean.clean_trips(raw), "shared")
-    monthly = stage(marts.station_monthly(trips), "shared")
-    return quality.quality_report(
+    trips = stage(clean.clean_trips(raw).select(*_CHECKED_COLUMNS), "trips")
+    monthly = stage(marts.station_monthly(trips), "station-monthly")
+    report = quality.quality_report(
         quality.CheckTables(
             trips_raw=raw,
             trips=trips,
@@ -272,12 +278,15 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
             station_activity=marts.station_activity(monthly),
         )
     )
+    checks = report.collect()  # 17 rows
+    refresh.record_outcome(Warehouse(spark, new_work_dir(spark, "quality-report")), checks)
+    return spark.createDataFrame(checks, report.schema)
 
 
 def reconcile_marts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the daily and station tables add up against the clean trips, one row per law."""
-    trips = stage(_trips(spark, folder), "shared")
-    monthly = stage(marts.station_monthly(trips), "shared")
+    trips = stage(_trips(spark, folder).select(*_CHECKED_COLUMNS), "trips")
+    monthly = stage(marts.station_monthly(trips), "station-monthly")
     return quality.reconcile_marts(trips, marts.daily_trips(trips), monthly, marts.station_activity(monthly))
 
 
@@ -444,34 +453,45 @@ def replay_month_loads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def schema_change_guard(spark: SparkSession, folder: str) -> DataFrame:
-    """Audit each derived table: would an incremental write from the current code be accepted?
+    """Try to write each derived table unchanged, and with a column added, removed and retyped.
 
-    Builds the tables, then compares the schema every incremental refresh would
-    write with the stored one, as the guard in front of each write does.
+    One row per table and change: what differs, whether the guarded write was
+    accepted, and whether the stored table still has its rows and schema.
     """
     wh = _warehouse(spark, folder, "schema-guard", build=True)
-    incoming = {
-        "trips": clean.clean_trips(refresh.landing(wh)).schema,
-        "station_monthly": marts.station_monthly(wh.read("trips")).schema,
-        "daily_trips": marts.daily_trips(wh.read("trips")).schema,
-        "station_activity": marts.station_activity(wh.read("station_monthly")).schema,
-    }
     rows = []
     for name in schemas.DERIVED_TABLES:
-        diff = schema_difference(wh.stored_schema(name), incoming[name])
-        rows.append((name, diff["added"], diff["removed"], diff["retyped"], not any(diff.values())))
-    return spark.createDataFrame(
-        rows, "table_name string, added array<string>, removed array<string>, retyped array<string>, accepted boolean"
-    )
+        stored = wh.read(name)
+        before = (stored.count(), stored.schema.simpleString())
+        last = stored.columns[-1]
+        for change, incoming in {
+            "none": stored,
+            "added": stored.withColumn("added_column", F.lit(1)),
+            "removed": stored.drop(last),
+            "retyped": stored.withColumn(last, F.lit(None).cast("binary")),
+        }.items():
+            diff = schema_difference(wh.stored_schema(name), incoming.schema)
+            try:
+                wh.write_table(name, incoming, wh.partition_column(name), guard=True)
+                accepted = True
+            except SchemaChangeError:
+                accepted = False
+            now = wh.read(name)
+            unchanged = (now.count(), now.schema.simpleString()) == before
+            rows.append((name, change, diff["added"], diff["removed"], diff["retyped"], accepted, unchanged))
+    return spark.createDataFrame(rows, "table_name string, change string, added array<string>, removed array<string>, "
+                                 "retyped array<string>, accepted boolean, table_unchanged boolean")
 
 
 def stream_daily_trips(spark: SparkSession, folder: str) -> DataFrame:
     """The daily table kept by a stream over the landing rows, once all rows have arrived."""
     wh = Warehouse(spark, new_work_dir(spark, "stream-daily"))
-    return daily_stream.stream_daily_trips(spark, folder, wh, path_glob="trips_raw.parquet")
+    source, name = tables.stream_source(spark, folder, "trips_raw")
+    return daily_stream.stream_daily_trips(spark, source, wh, path_glob=name)
 
 
 def stream_land_trip_files(spark: SparkSession, folder: str) -> DataFrame:
     """The landing table after streaming the delivery listing through the landing job."""
     wh = _warehouse(spark, folder, "stream-landing")
-    return landing_stream.stream_land_trip_files(spark, folder, wh, path_glob="trip_files.parquet")
+    source, name = tables.stream_source(spark, folder, "trip_files")
+    return landing_stream.stream_land_trip_files(spark, source, wh, path_glob=name)

@@ -62,7 +62,7 @@ class RunResult:
 
 
 def _require_month(month: str | None) -> str:
-    if month is None or not re.fullmatch(MONTH_TEXT_PATTERN.strip("^$"), month):
+    if month is None or not re.match(MONTH_TEXT_PATTERN, month):
         raise LoadRefused(f"month must be 'YYYYMM' with month 01 to 12, got {month!r}")
     return month
 
@@ -143,12 +143,9 @@ def _open_date_records(wh: Warehouse, month: str) -> list[str]:
 def record_old_dates(wh: Warehouse, month: str) -> None:
     """Write down the dates batch ``month`` touches now, before its trips are replaced.
 
-    When an earlier refresh of the month stopped after recording its dates,
-    that open record is adopted instead: it holds the dates the daily table
-    still reflects.
+    Records of earlier refreshes that stopped stay open beside it, and the daily
+    refresh recomputes the dates of them all.
     """
-    if _open_date_records(wh, month):
-        return
     record = f"{_dates_folder(wh, month)}/{wh.run_id}-{uuid.uuid4().hex[:8]}"
     wh.write_record(f"{record}/old_dates", reports.touched_dates(wh.read("trips"), month))
 
@@ -276,11 +273,17 @@ def check_and_summarise(wh: Warehouse) -> RunResult:
     latest = reports.latest_days(wh.read("daily_trips"))
     latest = spark.createDataFrame(latest.collect(), latest.schema)  # five rows
     result = RunResult(summary=summary, checks=checks, latest=latest)
-    status = {"passed": result.passed, "failed_checks": quality.failed_checks(checks)}
-    wh.write_text(f"{wh.root}/_runs/{wh.run_id}-{uuid.uuid4().hex[:8]}.json", json.dumps(status))
+    record_outcome(wh, checks)
     return result
 
 
+def record_outcome(wh: Warehouse, checks: list[Row]) -> None:
+    """Write a lasting record that says whether the run passed and which checks failed."""
+    failed = quality.failed_checks(checks)
+    status = {"passed": not failed, "failed_checks": failed}
+    wh.write_text(f"{wh.root}/_runs/{wh.run_id}-{uuid.uuid4().hex[:8]}.json", json.dumps(status))
+
+
 def full_refresh(wh: Warehouse) -> RunResult:
     """Rebuild all four derived tables from the whole landing table, check them and summarise them."""
     build_derived_tables(wh)

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from velotrail.functions import is_valid_time_text, slug, slug_array
-from velotrail.operators.joins import bounded_broadcast
 from velotrail.schemas import RAW_COLUMNS, SOURCE_COLUMNS
 
 # Functions of this module run on executors; ship them with the task so the
@@ -102,7 +101,6 @@ def csv_member_bodies(listing: DataFrame, selection: DataFrame | None = None) ->
     """
     selection = select_csv_member(listing) if selection is None else selection
     chosen = selection.where(F.col("status") == "ok").select("archive_name", F.col("csv_member").alias("member_path"))
-    chosen = bounded_broadcast(chosen)
     bodies = listing.join(chosen, KEYS, "left_semi").select(*KEYS, "body")
     key_rows = listing.join(chosen, KEYS, "left_semi").select(*KEYS)
     repeated = key_rows.groupBy(*KEYS).count().where(F.col("count") > 1).limit(1).count() > 0
@@ -290,7 +288,7 @@ def align_records(records: DataFrame, landable: DataFrame) -> DataFrame:
     layout = headers.select("archive_name", names.alias("_names")).select(
         "archive_name", *[F.array_position("_names", c).cast("int").alias(f"_pos_{c}") for c in SOURCE_COLUMNS]
     )
-    data = records.where(F.col("record_no") > 0).join(bounded_broadcast(layout), "archive_name", "inner")
+    data = records.where(F.col("record_no") > 0).join(layout, "archive_name", "inner")
     return data.select(
         "archive_name",
         batch_of("archive_name").alias("source_month"),

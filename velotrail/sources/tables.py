@@ -30,6 +30,13 @@ def backfill_requests(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "backfill_requests")
 
 
+def stream_source(spark: SparkSession, folder: str, name: str) -> tuple[str, str | None]:
+    """Where a stream finds a table: its own folder, or the folder around its single file and the file's name."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}.parquet")
+    status = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path)
+    return (f"{folder}/{name}.parquet", None) if status.isDirectory() else (folder, f"{name}.parquet")
+
+
 def register_views(spark: SparkSession, folder: str) -> list[str]:
     """Temp views over the input tables and over the cleaning rules, for SQL reports.
 
