@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from velotrail.llm.shared import small_batches
 from velotrail.llm.vocabulary import word_encoder
 from velotrail.session import stage
 
@@ -116,7 +117,9 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, keep_ids: bool = False) -> DataFrame:
     """Tokenise, cut and pack whole documents: one row per piece with its place."""
-    return pack(stage(tokenize_pieces(docs, tokenizer_file, capacity, keep_ids=keep_ids), "pieces"), capacity)
+    with small_batches(docs.sparkSession):
+        pieces = stage(tokenize_pieces(docs, tokenizer_file, capacity, keep_ids=keep_ids), "pieces")
+    return pack(pieces, capacity)
 
 
 def sequences(packed: DataFrame) -> DataFrame:
