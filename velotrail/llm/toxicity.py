@@ -60,7 +60,7 @@ def words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     at = np.flatnonzero(letter)
     after = np.where(letter[at + 1], data[at + 1], 32).astype(np.uint32)
     pair = ((data[at].astype(np.uint32) << np.uint32(8) | after) * np.uint32(2_654_435_769)) >> np.uint32(20)
-    return word.astype(np.int64), pair.astype(np.int64), np.cumsum(end - start) - (end - start)
+    return word.astype(np.int32), pair.astype(np.int16), np.cumsum(end - start) - (end - start)
 
 
 def windows(n: int) -> np.ndarray:
@@ -140,7 +140,12 @@ class Network:
         return g, d_x[0] + d_x[1, ::-1]
 
     def score_words(self, features: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> list[np.ndarray]:
-        """The log-odds of every window of each text, for many texts at once."""
+        """The log-odds of every window of each text, for about 100,000 words at a time."""
+        block = np.cumsum([len(f[0]) for f in features]) // 100_000
+        cuts = [0, *(np.flatnonzero(np.diff(block)) + 1), len(features)]
+        return [s for a, b in zip(cuts, cuts[1:]) for s in self._score_block(features[a:b])]
+
+    def _score_block(self, features) -> list[np.ndarray]:
         x, first, n_words = self._lay_out(features)
         scores = [self.forward(*self._cut(x, first[i:i + 4096], n_words[i:i + 4096])) for i in range(0, len(first), 4096)]
         return np.split(np.concatenate(scores), np.cumsum([len(windows(len(f[0]))) for f in features])[:-1])
@@ -210,7 +215,7 @@ def fit(texts: list[str], toxic: list[int], rounds: int = 6, seed: int = 7) -> N
     return net
 
 
-def train(labelled: DataFrame, per_label: int = 3000, longest: int = 20_000) -> Network:
+def train(labelled: DataFrame, per_label: int = 2000, longest: int = 20_000) -> Network:
     """Fit on at most ``per_label`` rows of each ``toxic`` label (0 or 1), of up to ``longest`` characters each."""
     sample = labelled_sample(labelled.where("toxic in (0, 1)"), "toxic", per_label, longest)
     return fit(sample["text"].tolist(), sample["toxic"].astype(int).tolist())
