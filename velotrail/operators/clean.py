@@ -116,3 +116,14 @@ def quarantine_invalid_trips(
         raw.select(*RAW_COLUMNS, reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )
+
+
+def latest_rides(trips: DataFrame) -> DataFrame:
+    """``row_no`` of one trip per ride id, from the ride's latest batch; trips without an id have none.
+
+    ``trips`` is a stored table with a unique ``row_no``. Only the winner's number
+    travels, and rows are combined map-side, so a ride id repeated very often
+    stays cheap, and the chosen row is always a whole one.
+    """
+    newest = F.max(F.struct("source_month", "row_no"))["row_no"]
+    return trips.where("ride_id is not null").groupBy("ride_id").agg(newest.alias("row_no")).select("row_no")

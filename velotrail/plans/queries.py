@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velotrail import schemas
-from velotrail.operators import clean, marts, quality, reports
+from velotrail.operators import clean, marts, quality, reports, stations
 from velotrail.plans import refresh
 from velotrail.session import new_work_dir, stage
 from velotrail.sources import members, requests, tables
@@ -83,6 +83,19 @@ def quarantine_invalid_trips(spark: SparkSession, folder: str) -> DataFrame:
     return wh.read("quarantined_trips")
 
 
+def unique_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Write each ride once, from its latest batch, and apart from them the trips left out; return the former.
+
+    The tables are ``unique_trips`` and ``repeated_trips``; the second also holds trips without a ride id.
+    """
+    wh = Warehouse(spark, new_work_dir(spark, "unique-trips"))
+    trips = stage(_trips(spark, folder).withColumn("row_no", F.monotonically_increasing_id()), "numbered-trips")
+    chosen = stage(clean.latest_rides(trips), "chosen-trips")
+    wh.write_table("unique_trips", trips.join(chosen, "row_no", "left_semi").drop("row_no"))
+    wh.write_table("repeated_trips", trips.join(chosen, "row_no", "left_anti").drop("row_no"))
+    return wh.read("unique_trips")
+
+
 # ---------------------------------------------------------------- marts
 
 
@@ -171,6 +184,16 @@ def station_name_ids(spark: SparkSession, folder: str) -> DataFrame:
     return reports.station_name_ids(_trips(spark, folder))
 
 
+def station_daily_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station and day: departures, arrivals and the vehicles needed there at midnight."""
+    return stations.station_daily_balance(_trips(spark, folder))
+
+
+def station_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """One entry per station with its spellings, ids, position and period of use."""
+    return stations.station_directory(_trips(spark, folder))
+
+
 # ---------------------------------------------------------------- trend, pivots, stations
 
 
@@ -364,6 +387,11 @@ def delivery_inventory(spark: SparkSession, folder: str) -> DataFrame:
     return members.delivery_inventory(tables.trip_files(spark, folder))
 
 
+def month_load_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ride that loading the delivered months would add, remove or change; nothing is loaded."""
+    return members.month_load_changes(tables.trip_files(spark, folder), tables.trips_raw(spark, folder))
+
+
 def unparsable_times(spark: SparkSession, folder: str) -> DataFrame:
     """Every non-empty time text, landed or delivered, that is not a valid trip timestamp."""
     parsed = members.parse_trip_files(tables.trip_files(spark, folder))

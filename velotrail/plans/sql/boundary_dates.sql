@@ -1,36 +1,4 @@
 -- Start dates whose trips came in two or more batches.
-WITH typed AS (
-    SELECT
-        source_month,
-        nullif(ride_id, '') AS ride_id,
-        nullif(rideable_type, '') AS rideable_type,
-        CAST(nullif(started_at, '') AS TIMESTAMP) AS started_at,
-        CAST(nullif(ended_at, '') AS TIMESTAMP) AS ended_at,
-        nullif(start_station_name, '') AS start_station_name,
-        nullif(start_station_id, '') AS start_station_id,
-        nullif(end_station_name, '') AS end_station_name,
-        nullif(end_station_id, '') AS end_station_id,
-        CAST(nullif(start_lat, '') AS DOUBLE) AS start_lat,
-        CAST(nullif(start_lng, '') AS DOUBLE) AS start_lng,
-        CAST(nullif(end_lat, '') AS DOUBLE) AS end_lat,
-        CAST(nullif(end_lng, '') AS DOUBLE) AS end_lng,
-        CASE WHEN lower(nullif(member_casual, '')) IN ('member', 'casual') THEN lower(member_casual) END AS member_casual
-    FROM trips_raw
-),
-timed AS (
-    SELECT *, epoch_us(ended_at) - epoch_us(started_at) AS micros FROM typed
-),
-trips AS (
-    SELECT
-        source_month, ride_id, rideable_type, started_at, ended_at,
-        start_station_name, start_station_id, end_station_name, end_station_id,
-        start_lat, start_lng, end_lat, end_lng, member_casual,
-        CAST((micros + 500000) // 1000000 AS BIGINT) AS duration_seconds,
-        CAST(started_at AS DATE) AS started_date,
-        CAST(date_trunc('month', started_at) AS DATE) AS started_month,
-        micros
-    FROM timed
-    WHERE micros BETWEEN 60000000 AND 86400000000
-)
+WITH ${trips}
 SELECT started_date, CAST(count(DISTINCT source_month) AS BIGINT) AS batches, CAST(count(*) AS BIGINT) AS trips
 FROM trips GROUP BY started_date HAVING count(DISTINCT source_month) >= 2

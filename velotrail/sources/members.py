@@ -21,8 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from velotrail.functions import is_valid_time_text, slug, slug_array
+from velotrail.functions import MONTH_TEXT_PATTERN, is_valid_time_text, slug, slug_array
 from velotrail.schemas import RAW_COLUMNS, SOURCE_COLUMNS
+from velotrail.session import stage
 
 # Functions of this module run on executors; ship them with the task so the
 # executors need not have the package installed.
@@ -171,16 +172,12 @@ def decode_records(bodies: DataFrame, header_only: bool = False) -> DataFrame:
 def decode_deliveries(listing: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Select each archive's CSV member and decode it once: returns the selection and the records.
 
-    The records are checkpointed to the session's checkpoint folder, so the
+    The records are stored as Parquet in the shared job folder, so the
     ragged-record check, the header audit and the landing all read one decoded
-    copy instead of parsing the bodies again. Without a checkpoint folder the
-    records stay lazy (correct, but decoded once per use).
+    copy instead of parsing the bodies again.
     """
     selection = select_csv_member(listing)
-    records = decode_records(csv_member_bodies(listing, selection))
-    if listing.sparkSession.sparkContext.getCheckpointDir():
-        records = records.checkpoint(eager=True)
-    return selection, records
+    return selection, stage(decode_records(csv_member_bodies(listing, selection)), "decoded")
 
 
 def header_records(bodies: DataFrame) -> DataFrame:
@@ -346,3 +343,27 @@ def unparsable_times(raw: DataFrame, parsed: DataFrame) -> DataFrame:
         rows.select("archive_name", "source_month", "ride_id", F.inline(times))
         .where(F.col("value").isNotNull() & (F.col("value") != "") & ~is_valid_time_text(F.col("value")))
     )
+
+
+def month_load_changes(listing: DataFrame, landed: DataFrame) -> DataFrame:
+    """Every ride that loading the delivered months would add to, remove from or change in the landing table.
+
+    Only months whose archives would all be accepted are compared. Rows count as
+    often as they occur, all columns are compared as text, and rides without an id
+    form one ride per month. Equal rows are counted together on both sides first,
+    so the comparison is exact and needs no join of the two sides.
+    """
+    selection, records = decode_deliveries(listing)
+    refused = stage(refused_archives(listing, records, selection, allow_missing_columns=True), "refused")
+    months = listing.select(batch_of("archive_name").alias("source_month")).distinct()
+    months = months.where(F.col("source_month").rlike(MONTH_TEXT_PATTERN)).join(refused, "source_month", "left_anti")
+    delivered = align_records(records, landable_archives(selection, refused))
+    sides = landed.select(*RAW_COLUMNS, F.lit(1).alias("landed"), F.lit(0).alias("delivered")).union(
+        delivered.select(*RAW_COLUMNS, F.lit(0), F.lit(1)))
+    rows = sides.join(months, "source_month", "left_semi").groupBy(*RAW_COLUMNS).agg(
+        F.sum("landed").alias("landed"), F.sum("delivered").alias("delivered"))
+    rides = rows.groupBy("source_month", "ride_id").agg(
+        F.sum("landed").alias("landed_rows"), F.sum("delivered").alias("delivered_rows"),
+        F.bool_or(F.col("landed") != F.col("delivered")).alias("differs"))
+    change = F.when(F.col("landed_rows") == 0, "added").when(F.col("delivered_rows") == 0, "removed").otherwise("changed")
+    return rides.where("differs").select("source_month", "ride_id", change.alias("change"), "landed_rows", "delivered_rows")
