@@ -71,10 +71,20 @@ def test_random_strings_are_told_from_names(spark):
              "abcdefghijklmnopqrstuvwxyz0123456789", "donaudampfschifffahrtsgesellschaft", "aaaaaaaaaaaaaaaaaaaaaaaaaaaaaa"]
     table = spark.createDataFrame([(i, f"see {t} there") for i, t in enumerate(made + names)], "doc_id long, text string")
     flagged = {r["doc_id"] for r in secret_scan.scan(table).where(F.exists("secrets", lambda s: s["kind"] == "random")).collect()}
-    assert len(flagged & set(range(200))) >= 150
+    assert len(flagged & set(range(200))) >= 194
     assert not flagged & set(range(200, 200 + len(names)))
 
 
+def test_a_random_string_is_found_among_shorter_names(spark):
+    draw = np.random.default_rng(12)
+    letters = list("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789")
+    made = ["".join(draw.choice(letters, 40)) for _ in range(200)]  # made-up credentials
+    names = "Version2OfTheReports Section3OfTheLetters Chapter4OfTheStories Edition5OfTheNotices"
+    table = spark.createDataFrame([(i, f"{names} {t}") for i, t in enumerate(made)], "doc_id long, text string")
+    found = [{(s["start"], s["end"]) for s in r["secrets"]} for r in secret_scan.scan(table).collect()]
+    assert sum((len(names) + 1, len(names) + 41) in spans for spans in found) >= 194
+
+
 def test_masking_leaves_no_known_secret_and_nothing_else_changes(odd_docs):
     before = {r["doc_id"]: r for r in odd_docs.where("doc_id is not null").collect()}
     masked = secret_scan.mask(odd_docs)

@@ -3,18 +3,21 @@
 Three patterns find assignments such as ``token = "..."``, access key ids and
 long hexadecimal strings. A fourth kind, ``random``, needs no pattern. Every long
 string of code characters that the others left gets the smallest encoding that
-explains it (hexadecimal, base32, base36, base62, base64) and three tests of
+explains it (hexadecimal, base32, base36, base62, base64) and five tests of
 whether its characters are random draws from that encoding's alphabet:
 
 * chi-squared: are all characters equally frequent?
 * runs: do upper and lower halves of the alphabet alternate as chance would have it?
 * serial correlation: does a character tell something about the next?
+* groups: are capitals, small letters and digits as frequent as the alphabet has them?
+* common letters: are the letters that prose uses most more frequent than that?
 
-The smallest p-value, times three, speaks against randomness. A document's
-strings form one family. Weighted by length, because a long string gives the
-tests more power, they pass through Benjamini-Hochberg control. Strings whose
-randomness is rejected are ordinary text; the rest are secrets. The control
-bounds the share of true secrets among the strings let go.
+The smallest p-value, times five, speaks against randomness. A document's
+strings form one family and pass through Benjamini-Hochberg control. Short
+strings, which give the tests less power, weigh less; no string weighs more than
+one, so that a random string is let go with a chance of ``FALSE_DISMISSALS`` at
+most, whatever else the document holds. Strings whose randomness is rejected are
+ordinary text; the rest are secrets.
 
 Everything is a Spark expression over the whole text: no Python, no shuffle.
 """
@@ -44,8 +47,10 @@ ENCODINGS = [
     (r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])[0-9A-Za-z+/]+$", UPPER + LOWER + DIGITS + "+/"),
     (r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])[0-9A-Za-z_-]+$", UPPER + LOWER + DIGITS + "-_"),
 ]
-#: Share of true random strings, among those dismissed, that is acceptable.
-FALSE_DISMISSALS = 0.2
+#: Groups of characters, and the letters that prose in European languages uses most.
+GROUPS, COMMON = ("A-Z", "a-z", "0-9"), "aeinorstAEINORST"
+#: Share of true random strings that may be taken for ordinary text.
+FALSE_DISMISSALS = 0.01
 _PLACES = "array<struct<start:bigint,rank:int,end:bigint>>"
 
 
@@ -101,12 +106,21 @@ def _alphabet(text: Column) -> Column:
     return F.coalesce(*(F.when(text.rlike(looks), F.lit(letters)) for looks, letters in ENCODINGS))
 
 
-def _battery(v: Column, k: Column) -> Column:
-    """P-value for ``v`` being random draws from ``0 .. k - 1``: three tests, the smallest times three."""
-    n = F.size(v).cast("double")
+def _chi_tail(value: Column, freedom: Column) -> Column:
+    """Chance that a chi-squared value exceeds ``value``."""
+    spread = 2 / (9 * freedom)
+    return _tail((F.pow(value / freedom, F.lit(1 / 3)) - (1 - spread)) / F.sqrt(spread))
+
+
+def _count(text: Column, characters: str) -> Column:
+    return F.length(F.regexp_replace(text, f"[^{characters}]", "")).cast("double")
+
+
+def _battery(text: Column, letters: Column, v: Column) -> Column:
+    """P-value for ``text`` being random draws from ``letters``, with places ``v`` there: five tests, the smallest times five."""
+    n, k = F.size(v).cast("double"), F.length(letters).cast("double")
     counts = F.transform(F.array_distinct(v), lambda x: F.pow(n - F.size(F.array_remove(v, x)), F.lit(2.0)))
-    spread = 2 / (9 * (k - 1))
-    chi = (F.pow((k / n * _sum(counts) - n) / (k - 1), F.lit(1 / 3)) - (1 - spread)) / F.sqrt(spread)
+    chi = _chi_tail(k / n * _sum(counts) - n, k - 1)
 
     upper = F.size(F.filter(v, lambda x: x * 2 >= k)).cast("double")
     turns = F.size(F.filter(F.zip_with(v, F.slice(v, 2, F.size(v)), lambda a, b: (a * 2 >= k) != (b * 2 >= k)), lambda x: x))
@@ -118,7 +132,15 @@ def _battery(v: Column, k: Column) -> Column:
     # The products of neighbours, centred on the mean of the whole string.
     centred = ahead - total / n * (2 * total - v[0] - F.element_at(v, -1)) + (n - 1) * F.pow(total / n, F.lit(2.0))
     serial = F.abs(centred / F.greatest(squares - total * total / n, F.lit(1e-9)) + 1 / n) * F.sqrt(n)
-    return F.least(F.lit(1.0), 3 * F.least(_tail(chi), 2 * _tail(runs), 2 * _tail(serial)))
+
+    # Every alphabet has two groups at least; one that it lacks adds nothing.
+    expected_of = [(group, n * _count(letters, group) / k) for group in GROUPS]
+    off = sum((F.when(e > 0, F.pow(_count(text, g) - e, F.lit(2.0)) / e).otherwise(0.0) for g, e in expected_of), F.lit(0.0))
+    groups = _chi_tail(off, sum(((e > 0).cast("double") for _, e in expected_of), F.lit(-1.0)))
+
+    share = _count(letters, COMMON) / k
+    common = (_count(text, COMMON) - n * share - 0.5) / F.sqrt(n * share * (1 - share))
+    return F.least(F.lit(1.0), 5 * F.least(chi, 2 * _tail(runs), 2 * _tail(serial), groups, _tail(common)))
 
 
 def _add_random(rows: DataFrame) -> DataFrame:
@@ -127,12 +149,12 @@ def _add_random(rows: DataFrame) -> DataFrame:
     rows = rows.withColumn("clear", F.filter(clear, lambda m: _alphabet(m["text"]).isNotNull()))
     rows = rows.withColumn("drawn", F.transform("clear", lambda m: F.struct(m.alias("m"), _alphabet(m["text"]).alias("letters"))))
     rows = rows.withColumn("drawn", F.transform("drawn", lambda d: F.struct(
-        d["m"].alias("m"), F.length(d["letters"]).cast("double").alias("k"),
+        d["m"].alias("m"), d["letters"].alias("letters"),
         F.transform(F.split(d["m"]["text"], ""), lambda c: F.position(c, d["letters"]).cast("double") - 1).alias("v"))))
-    # Longer strings weigh more: their p-values are divided by their share of the mean length.
+    # Strings shorter than the mean weigh less: their p-values are divided by their share of it.
     rows = rows.withColumn("mean", _sum(F.transform("drawn", lambda d: F.size(d["v"]).cast("double"))) / F.greatest(F.size("drawn"), F.lit(1)))
     rows = rows.withColumn("tested", F.transform("drawn", lambda d: F.struct(
-        (_battery(d["v"], d["k"]) * F.col("mean") / F.size(d["v"])).alias("p"), d["m"].alias("m"))))
+        (_battery(d["m"]["text"], d["letters"], d["v"]) * F.greatest(F.lit(1.0), F.col("mean") / F.size(d["v"]))).alias("p"), d["m"].alias("m"))))
     rows = rows.withColumn("ranked", F.sort_array(F.transform("tested", lambda t: t["p"])))
     rejected = F.transform("ranked", lambda p, i: F.when(p <= FALSE_DISMISSALS * (i + 1) / F.size("ranked"), p))
     rows = rows.withColumn("limit", F.coalesce(F.array_max(rejected), F.lit(-1.0)))
