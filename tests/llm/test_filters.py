@@ -85,6 +85,18 @@ def test_a_random_string_is_found_among_shorter_names(spark):
     assert sum((len(names) + 1, len(names) + 41) in spans for spans in found) >= 194
 
 
+def test_random_strings_are_found_beside_separators_and_known_secrets(spark):
+    secret, slashed = "q7RzK2mXv9LbT4wYc8NdJ3hGs6PfA1eUx5ZoB0iV", "q7RzK2mXv9+bT4wYc8NdJ3hGs6/fA1eUx5ZoB0iV"  # made-up credentials
+    texts = {
+        f"get api-v2/{secret} now": "get api-[secret] now", f"get user_name/{secret} now": "get user_[secret] now",
+        f"get user_name/{slashed} now": "get user_[secret] now",
+        f"get the-old_archive/of/Reports2/from/the/northern/office/{secret} now": "get the-old_archive/of/Reports2/from/the/northern/office/[secret] now",
+        f"get deadbeefdeadbeef00/{secret} now": "get [secret][secret] now",
+    }
+    table = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert [r["text"] for r in secret_scan.mask(table.coalesce(1)).collect()] == list(texts.values())
+
+
 def test_masking_leaves_no_known_secret_and_nothing_else_changes(odd_docs):
     before = {r["doc_id"]: r for r in odd_docs.where("doc_id is not null").collect()}
     masked = secret_scan.mask(odd_docs)

@@ -2,7 +2,7 @@
 
 Three patterns find assignments such as ``token = "..."``, access key ids and
 long hexadecimal strings. A fourth kind, ``random``, needs no pattern. Every long
-string of code characters that the others left gets the smallest encoding that
+string of code characters in what the others left gets the smallest encoding that
 explains it (hexadecimal, base32, base36, base62, base64) and five tests of
 whether its characters are random draws from that encoding's alphabet:
 
@@ -17,7 +17,8 @@ strings form one family and pass through Benjamini-Hochberg control. Short
 strings, which give the tests less power, weigh less; no string weighs more than
 one, so that a random string is let go with a chance of ``FALSE_DISMISSALS`` at
 most, whatever else the document holds. Strings whose randomness is rejected are
-ordinary text; the rest are secrets.
+ordinary text; the rest are secrets. Separators such as ``/`` and ``-`` are also
+characters of some encodings, so a string is tested both with and without them.
 
 Everything is a Spark expression over the whole text: no Python, no shuffle.
 """
@@ -27,6 +28,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from velotrail.llm.shared import let
+
 #: Kind, pattern, and how many characters the pattern's second group needs.
 #: Runs too short to count are left out by the pattern where that finds the same matches.
 KINDS = [
@@ -34,7 +37,10 @@ KINDS = [
     ("access", r"AKIA[A-Z0-9]{14,}", 0),
     ("hex", r"[0-9a-f]{16,}", 0),
 ]
-CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
+SHORTEST = 20
+#: Strings to test: of both base64 alphabets, and without the separators that these contain.
+CANDIDATES = {name: f"[{characters}]{{{SHORTEST},}}" for name, characters in (
+    ("standard", "A-Za-z0-9+/"), ("url_safe", "A-Za-z0-9_-"), ("plain", "A-Za-z0-9"))}
 LOWER, UPPER, DIGITS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
 #: Encodings from the smallest alphabet up: what a string looks like, and the alphabet in order.
 ENCODINGS = [
@@ -97,8 +103,7 @@ def _find(rows: DataFrame, patterns: dict[str, str]) -> DataFrame:
 
 def _tail(z: Column) -> Column:
     """Chance that a standard normal value exceeds ``z``, to about 0.0002."""
-    z = F.greatest(F.lit(-8.0), F.least(F.lit(8.0), z))
-    return 1 / (1 + F.exp(1.5976 * z + 0.07056 * z * z * z))
+    return let(F.greatest(F.lit(-8.0), F.least(F.lit(8.0), z)), lambda z: 1 / (1 + F.exp(1.5976 * z + 0.07056 * z * z * z)))
 
 
 def _alphabet(text: Column) -> Column:
@@ -106,10 +111,9 @@ def _alphabet(text: Column) -> Column:
     return F.coalesce(*(F.when(text.rlike(looks), F.lit(letters)) for looks, letters in ENCODINGS))
 
 
-def _chi_tail(value: Column, freedom: Column) -> Column:
-    """Chance that a chi-squared value exceeds ``value``."""
-    spread = 2 / (9 * freedom)
-    return _tail((F.pow(value / freedom, F.lit(1 / 3)) - (1 - spread)) / F.sqrt(spread))
+def _normal(chi_squared: Column, freedom: Column) -> Column:
+    """The standard normal value that is exceeded as rarely as ``chi_squared``."""
+    return let(2 / (9 * freedom), lambda spread: (F.pow(chi_squared / freedom, F.lit(1 / 3)) - (1 - spread)) / F.sqrt(spread))
 
 
 def _count(text: Column, characters: str) -> Column:
@@ -120,7 +124,7 @@ def _battery(text: Column, letters: Column, v: Column) -> Column:
     """P-value for ``text`` being random draws from ``letters``, with places ``v`` there: five tests, the smallest times five."""
     n, k = F.size(v).cast("double"), F.length(letters).cast("double")
     counts = F.transform(F.array_distinct(v), lambda x: F.pow(n - F.size(F.array_remove(v, x)), F.lit(2.0)))
-    chi = _chi_tail(k / n * _sum(counts) - n, k - 1)
+    chi = _normal(k / n * _sum(counts) - n, k - 1)
 
     upper = F.size(F.filter(v, lambda x: x * 2 >= k)).cast("double")
     turns = F.size(F.filter(F.zip_with(v, F.slice(v, 2, F.size(v)), lambda a, b: (a * 2 >= k) != (b * 2 >= k)), lambda x: x))
@@ -134,19 +138,31 @@ def _battery(text: Column, letters: Column, v: Column) -> Column:
     serial = F.abs(centred / F.greatest(squares - total * total / n, F.lit(1e-9)) + 1 / n) * F.sqrt(n)
 
     # Every alphabet has two groups at least; one that it lacks adds nothing.
-    expected_of = [(group, n * _count(letters, group) / k) for group in GROUPS]
-    off = sum((F.when(e > 0, F.pow(_count(text, g) - e, F.lit(2.0)) / e).otherwise(0.0) for g, e in expected_of), F.lit(0.0))
-    groups = _chi_tail(off, sum(((e > 0).cast("double") for _, e in expected_of), F.lit(-1.0)))
+    pairs = F.array(*(F.struct(_count(text, g).alias("found"), (n * _count(letters, g) / k).alias("expected")) for g in GROUPS))
+    groups = let(F.filter(pairs, lambda x: x["expected"] > 0), lambda there: _normal(
+        _sum(F.transform(there, lambda x: F.pow(x["found"] - x["expected"], F.lit(2.0)) / x["expected"])), F.size(there) - 1))
+    common = let(_count(letters, COMMON) / k, lambda share: (_count(text, COMMON) - n * share - 0.5) / F.sqrt(n * share * (1 - share)))
+    return F.least(F.lit(1.0), 5 * _tail(F.greatest(chi, groups, common)), 10 * _tail(F.greatest(runs, serial)))
+
+
+def _uncovered(m: Column, spans: Column) -> Column:
+    """The parts of a match that no span covers, if long enough to test."""
+    def part(start: Column, cuts: Column) -> Column:
+        # Up to the next span; a start that lies in a span gives no part.
+        end = F.least(m["end"], F.array_min(F.transform(F.filter(cuts, lambda s: s["end"] > start), lambda s: s["start"])))
+        return let(end, lambda end: F.struct(
+            F.substring(m["text"], (start - m["start"] + 1).cast("int"), (end - start).cast("int")).alias("text"), start.alias("start"), end.alias("end")))
 
-    share = _count(letters, COMMON) / k
-    common = (_count(text, COMMON) - n * share - 0.5) / F.sqrt(n * share * (1 - share))
-    return F.least(F.lit(1.0), 5 * F.least(chi, 2 * _tail(runs), 2 * _tail(serial), groups, _tail(common)))
+    parts = let(spans, lambda cuts: F.transform(
+        F.concat(F.array(m["start"]), F.transform(cuts, lambda s: s["end"])), lambda start: part(start, cuts)))
+    return F.when(F.size(spans) == 0, F.array(m)).otherwise(F.filter(parts, lambda x: x["end"] - x["start"] >= SHORTEST))
 
 
 def _add_random(rows: DataFrame) -> DataFrame:
-    """Add ``random``: a document's candidate strings whose randomness is not rejected."""
-    clear = F.filter("candidate", lambda m: ~F.exists("known", lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"])))
-    rows = rows.withColumn("clear", F.filter(clear, lambda m: _alphabet(m["text"]).isNotNull()))
+    """Add ``random``: a document's candidate strings whose randomness is not rejected, without those inside another."""
+    rows = rows.withColumn("pieces", F.flatten(F.transform("candidates", lambda m: _uncovered(
+        m, F.filter("known", lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"]))))))
+    rows = rows.withColumn("clear", F.filter("pieces", lambda m: _alphabet(m["text"]).isNotNull()))
     rows = rows.withColumn("drawn", F.transform("clear", lambda m: F.struct(m.alias("m"), _alphabet(m["text"]).alias("letters"))))
     rows = rows.withColumn("drawn", F.transform("drawn", lambda d: F.struct(
         d["m"].alias("m"), d["letters"].alias("letters"),
@@ -158,20 +174,22 @@ def _add_random(rows: DataFrame) -> DataFrame:
     rows = rows.withColumn("ranked", F.sort_array(F.transform("tested", lambda t: t["p"])))
     rejected = F.transform("ranked", lambda p, i: F.when(p <= FALSE_DISMISSALS * (i + 1) / F.size("ranked"), p))
     rows = rows.withColumn("limit", F.coalesce(F.array_max(rejected), F.lit(-1.0)))
-    return rows.withColumn("random", F.transform(F.filter("tested", lambda t: t["p"] > F.col("limit")), lambda t: t["m"]))
+    rows = rows.withColumn("passed", F.transform(F.filter("tested", lambda t: t["p"] > F.col("limit")), lambda t: t["m"]))
+    return rows.withColumn("random", F.filter("passed", lambda m: ~F.exists("passed", lambda other: (
+        (other["start"] <= m["start"]) & (m["end"] <= other["end"]) & (other["text"] != m["text"])))))
 
 
 def _scan(docs: DataFrame) -> DataFrame:
     """``row`` (the input's columns), ``text`` and ``spans``."""
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.coalesce("text", F.lit("")).alias("text"))
-    rows = _find(rows, {kind: pattern for kind, pattern, _ in KINDS} | {"candidate": CANDIDATE})
+    rows = _find(rows, {kind: pattern for kind, pattern, _ in KINDS} | CANDIDATES)
 
     def places(kind: str, rank: int) -> Column:
         return F.transform(kind, lambda m: F.struct(m["start"].alias("start"), F.lit(rank).alias("rank"), m["end"].alias("end"))).cast(_PLACES)
 
     rows = rows.withColumns({kind: F.filter(kind, lambda m: F.length(F.regexp_extract(m["text"], pattern, 2)) >= least)
                              for kind, pattern, least in KINDS if least})
-    rows = rows.select("row", "text", "candidate", F.concat(*(places(kind, i) for i, (kind, _, _) in enumerate(KINDS))).alias("known"))
+    rows = rows.select("row", "text", F.array_distinct(F.concat(*CANDIDATES)).alias("candidates"), F.concat(*(places(kind, i) for i, (kind, _, _) in enumerate(KINDS))).alias("known"))
     rows = _add_random(rows).select("row", "text", F.sort_array(F.concat("known", places("random", len(KINDS)))).alias("places"))
     names = F.array(*(F.lit(k) for k in (*(kind for kind, _, _ in KINDS), "random")))
     return rows.select("row", "text", F.transform("places", lambda s: F.struct(
@@ -183,7 +201,7 @@ def scan(docs: DataFrame, into: str = "secrets") -> DataFrame:
 
     All rows and columns stay; a column already called ``into`` is replaced. A
     null text is empty and has no secrets. The kinds are ``assign``, ``access``,
-    ``hex`` and ``random``; only strings clear of the first three can be ``random``.
+    ``hex`` and ``random``; what the first three cover is never ``random``.
     """
     return _scan(docs).select(*(F.col("row")[c].alias(c) for c in docs.columns if c != into), F.col("spans").alias(into))
 
