@@ -163,6 +163,12 @@ def test_toxicity_gradients_match_differences():
             assert slopes[name].flat[at] == pytest.approx((high - low) / 2e-3, rel=0.02, abs=1e-3)
 
 
+def test_toxicity_learns_from_three_thousand_rows_of_a_label(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "fit", lambda texts, toxic: len(texts))
+    rows = spark.range(3000).selectExpr("id AS doc_id", "'some text' AS text", "1 AS toxic")
+    assert toxicity.train(rows) == 3000
+
+
 def test_toxic_words_are_learned_and_found_anywhere(spark, odd_docs, no_docs):
     # Made-up prose in which two words mark the bad documents.
     draw = np.random.default_rng(4)
