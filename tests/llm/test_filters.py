@@ -148,10 +148,16 @@ def test_language_is_right_on_held_out_documents(odd_docs, no_docs):
 def test_toxicity_gradients_match_differences():
     net, draw = toxicity.Network(1), np.random.default_rng(2)
     net.p = {k: v.astype(np.float64) for k, v in net.p.items()}
-    x = draw.standard_normal((6, 3, 1 + toxicity.PAIR_SIZE))
+    x = draw.standard_normal((6, 3, toxicity.WORD_SIZE + toxicity.PAIR_SIZE))
     there = np.arange(6)[:, None] < np.array([6, 4, 1])
     _, kept = net.forward(x, there, keep=True)
-    slopes, _ = net.backward(np.ones(3), kept)
+    slopes, inputs = net.backward(np.ones(3), kept)
+    for at in draw.integers(0, x.size, 8):  # what a word's vector learns from
+        moved = [x.copy(), x.copy()]
+        moved[0].flat[at] += 1e-3
+        moved[1].flat[at] -= 1e-3
+        high, low = (net.forward(m, there).sum() for m in moved)
+        assert inputs.flat[at] == pytest.approx((high - low) / 2e-3, rel=0.02, abs=1e-3)
     for name in ("wx", "wh", "b", "att", "out", "bias"):
         for at in draw.integers(0, net.p[name].size, 4):
             old = net.p[name].flat[at]

@@ -79,10 +79,9 @@ def test_sequences_join_their_pieces(odd_docs, vocabularies):
             assert bytes(row["ids"]) == b"".join(bytes(p["ids"]) for p in parts)
 
 
-def test_frequent_length_is_numbered_in_shares(spark, monkeypatch):
-    monkeypatch.setattr(packing, "RUN", 100)
+def test_equal_lengths_of_several_tasks_get_places_of_their_own(spark):
     pieces = spark.range(2000).select(F.col("id").alias("doc_id"), F.lit(0).alias("piece"), F.when(F.col("id") % 3 == 0, 7).otherwise(500).cast("long").alias("length"))
-    places = packing.pack(pieces, 1024).select("sequence_id", "offset").collect()
+    places = packing.pack(packing.number_pieces(pieces.repartition(7), 1024), 1024).select("sequence_id", "offset").collect()
     assert len(set(places)) == 2000
 
 

@@ -12,13 +12,13 @@ Tasks multiply blocks of presence vectors with it.
 
 from __future__ import annotations
 
-import re
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +31,7 @@ LENGTHS = 4
 BITS = 14  # n-grams of each length are hashed to 2 ** BITS places
 WIDTH = LENGTHS << BITS
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 # Everything in ASCII but letters is a gap between words.
 _GAPS = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))
 

@@ -11,8 +11,10 @@ Everything is planned on the histogram of piece lengths, which has at most
    to the last token;
 4. pack what is left by best fit, longest first, into gaps and new sequences.
 
-The plan lists runs of equal pieces and where they go. Spark numbers the pieces
-of each length and looks up their places, so no document passes the driver.
+The plan lists runs of equal pieces and where they go. The tasks that tokenise
+number their own pieces of each length, counts of the tasks before are added, and
+every piece looks up its place by its number. Token ids take no part in this: they
+join their places last. No document passes the driver.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,8 +37,15 @@ from velotrail.session import stage
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 GRID = 128
-#: Pieces of one length that are numbered together by one task.
-RUN = 200_000
+#: What names a piece while it is packed: its task, its length, and its number among the task's pieces of that length.
+KEY = ["task", "length", "nth"]
+
+
+def _count_up(length: pd.Series, seen: np.ndarray) -> pd.Series:
+    """Number pieces within their length, going on from ``seen``, which is brought up to date."""
+    nth = seen[length.to_numpy(np.int64)] + length.groupby(length).cumcount()
+    seen += np.bincount(length.to_numpy(np.int64), minlength=len(seen))
+    return nth
 
 
 def tokenize_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0,
@@ -44,13 +53,15 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048,
     """Encode each document, append ``end_id``, and cut it if it is longer than ``capacity``.
 
     Of a cut document only the first piece may be shorter than ``capacity``.
-    Returns ``doc_id, piece, start, length, ids_crc32`` and, with ``keep_ids``,
-    the ids as packed little-endian unsigned 32-bit integers. A null text is
-    empty and gives one piece holding the end id; other columns are ignored.
+    Returns ``doc_id, piece, start, length, ids_crc32``, the piece's ``task`` and ``nth``
+    there and, with ``keep_ids``, the ids as packed little-endian unsigned 32-bit integers.
+    The numbers depend on the order of rows, so store the table before reading it twice. A
+    null text is empty and gives one piece holding the end id; other columns are ignored.
     """
     encoder = word_encoder(docs.sparkSession, tokenizer_file)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen = np.zeros(capacity + 1, np.int64)
         for batch in batches:
             rows: list[tuple] = []
             held = 0
@@ -62,46 +73,46 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048,
                     rows.append((doc_id, piece, stop - len(part), len(part), zlib.crc32(part), part.tobytes() if keep_ids else None))
                     held += 4 * len(part)
                 if held > 4_000_000:
-                    yield frame(rows)
+                    yield frame(rows, seen)
                     rows, held = [], 0
-            yield frame(rows)
+            yield frame(rows, seen)
 
-    def frame(rows: list[tuple]) -> pd.DataFrame:
+    def frame(rows: list[tuple], seen: np.ndarray) -> pd.DataFrame:
         out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
         out["doc_id"] = out["doc_id"].astype("Int64")
+        out.insert(5, "task", TaskContext.get().partitionId())
+        out.insert(6, "nth", _count_up(out["length"].astype("int64"), seen))
         return out if keep_ids else out.drop(columns="ids")
 
-    schema = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint" + ", ids binary" * keep_ids
+    schema = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, task int, nth bigint" + ", ids binary" * keep_ids
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInPandas(cut, schema)
 
 
+def number_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
+    """Add ``task`` and ``nth`` to pieces from elsewhere, and store them."""
+
+    @F.pandas_udf("task int, nth bigint")
+    def number(lengths: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        seen = np.zeros(capacity + 1, np.int64)
+        for length in lengths:
+            yield pd.DataFrame({"task": TaskContext.get().partitionId(), "nth": _count_up(length, seen)})
+
+    rows = pieces.drop("task", "nth").withColumn("number", number.asNondeterministic()(F.col("length").cast("bigint")))
+    return stage(rows.select("*", "number.*").drop("number"), "pieces")
+
+
 def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Give each piece a ``sequence_id`` and its gapless ``offset`` there.
 
-    ``pieces`` has a unique pair ``doc_id, piece`` and a ``length`` from 1 to
-    ``capacity``; its other columns stay. It is read twice, so pass a stored
-    table. An empty table stays empty. Equal rows get places of their own.
+    ``pieces`` is a stored table with a ``length`` from 1 to ``capacity`` and the
+    numbers of :func:`number_pieces`; its other columns stay. An empty table stays
+    empty. Equal rows get places of their own.
     """
+    counts = stage(pieces.groupBy("length", "task").count(), "piece-counts")
     histogram = np.zeros(capacity + 1, np.int64)
-    for row in pieces.groupBy("length").count().collect():  # at most ``capacity`` rows
-        histogram[row["length"]] = row["count"]
-    places = plan(histogram, capacity)
-
-    # Number the pieces of each length from 0. A frequent length is numbered in
-    # shares of about RUN pieces, each starting where the one before it ends.
-    shares = {int(n): int(c) // RUN + 1 for n, c in enumerate(histogram) if c >= RUN}
-    n_shares = F.lit(1)
-    if shares:
-        n_shares = F.coalesce(F.create_map(*(F.lit(x) for pair in shares.items() for x in pair))[F.col("length").cast("int")], n_shares)
-    row = F.struct(*pieces.columns).alias("row")
-    dealt = pieces.select(row, "length", F.pmod(F.xxhash64("doc_id", "piece"), n_shares).alias("share"))
-    before = Window.partitionBy("length").orderBy("share").rowsBetween(Window.unboundedPreceding, -1)
-    firsts = dealt.groupBy("length", "share").count().select(
-        "length", "share", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first"))
-    order = Window.partitionBy("length", "share").orderBy("row.doc_id", "row.piece")
-    numbered = dealt.withColumn("n", F.row_number().over(order) - 1).join(firsts, ["length", "share"])
-
-    sent = pieces.sparkSession.sparkContext.broadcast(places)
+    for row in counts.groupBy("length").agg(F.sum("count").alias("n")).collect():  # at most ``capacity`` rows
+        histogram[row["length"]] = row["n"]
+    sent = pieces.sparkSession.sparkContext.broadcast(plan(histogram, capacity))
 
     @F.pandas_udf(T.StructType([T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())]))
     def place(length: pd.Series, number: pd.Series) -> pd.DataFrame:
@@ -110,9 +121,15 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         ahead = number.to_numpy() - (runs["key"][at] & ((1 << 44) - 1))
         return pd.DataFrame({"sequence_id": runs["sequence"][at] + ahead, "offset": runs["offset"][at]})
 
-    kept = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
-    return numbered.select("row", place("length", F.col("n") + F.col("first")).alias("place")).select(
-        *(F.col("row")[c].alias(c) for c in kept), "place.sequence_id", "place.offset")
+    # A piece's number among all of its length: those of earlier tasks come first.
+    before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = counts.select("length", "task", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first"))
+    kept = [c for c in pieces.columns if c not in ("sequence_id", "offset", "task", "nth")]
+    light = pieces.select(*dict.fromkeys([*KEY, *(c for c in kept if c != "ids")])).join(firsts, ["task", "length"])
+    placed = light.withColumn("place", place("length", F.col("nth") + F.col("first")))
+    if "ids" in kept:
+        placed = pieces.select(*KEY, "ids").join(placed, KEY)
+    return placed.select(*kept, "place.sequence_id", "place.offset")
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, keep_ids: bool = False) -> DataFrame:

@@ -13,7 +13,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velotrail.llm import byte_pairs, digest_index, language, packing, quality, records, secret_scan, simhash, toxicity
+from velotrail.llm import byte_pairs, digest_index, divergence, language, near_vectors, packing, quality, records
+from velotrail.llm import secret_scan, simhash, toxicity, whitening
+from velotrail.llm.vectors import is_usable
 
 
 def vocabulary(name: str) -> str:
@@ -84,6 +86,22 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for every document; a fifth of them is held out from training."""
     docs, labels = documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet")
-    labelled = docs.select("doc_id", "text").join(labels.where(_fold(5) != 0).select("doc_id", "toxic"), "doc_id")
-    return toxicity.score(docs, toxicity.train(labelled)).select(
+    return toxicity.score(docs, toxicity.train(docs, labels.where(_fold(5) != 0))).select(
         "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings whitened to their eight main components, as whole numbers of 1/1024."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet").where(is_usable(F.col("embedding")))
+    whole = F.transform("embedding", lambda c: F.floor(c.cast("double") * 1024) + 100_000)
+    return whitening.whiten(vectors.select("vec_id", whole.alias("x")), 8)
+
+
+def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding with its number of near-duplicates and its group of them."""
+    return near_vectors.near_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"), cosine=0.95)
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ, and by which terms."""
+    return divergence.audit(documents(spark, folder))

@@ -104,8 +104,8 @@ def read_records(manifest: DataFrame, folder: str) -> DataFrame:
                         position, start = position + 1, start + len(ids)
                     yield _rows(rows)
 
-    # One file per task: files are as large as tasks should be.
-    return files.repartitionByRange("shard").mapInPandas(read, "shard int, position bigint, doc_id bigint, start bigint, ids binary")
+    # One file per task: files are as large as tasks should be. A given number of tasks is not merged.
+    return files.repartitionByRange(max(1, manifest.count()), "shard").mapInPandas(read, "shard int, position bigint, doc_id bigint, start bigint, ids binary")
 
 
 def read_shuffled(manifest: DataFrame, folder: str, seed: int, readers: int) -> DataFrame:

@@ -96,19 +96,25 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def labelled_sample(rows: DataFrame, label: str, per_label: int, longest: int) -> pd.DataFrame:
-    """At most ``per_label`` rows of each label, for the driver to fit a model on.
+def labelled_sample(docs: DataFrame, label: str, per_label: int, longest: int, labels: DataFrame | None = None) -> pd.DataFrame:
+    """At most ``per_label`` documents of each label, with their texts, for the driver to fit a model on.
 
-    ``rows`` has ``doc_id``, ``text`` and the label column, of few distinct values.
-    Rows are drawn evenly by a hash of ``doc_id``, so the same rows are drawn each
-    time. Texts over ``longest`` characters are not drawn, which bounds the sample's size.
+    The label, of few distinct values, is a column of ``docs``, or of ``labels`` for
+    the same ``doc_id``. Rows are drawn evenly by a hash of ``doc_id``, so the same
+    rows are drawn each time, and only then are their texts fetched. Texts over
+    ``longest`` characters are not drawn, which bounds the sample's size.
     """
-    rows = rows.where(F.col(label).isNotNull() & (F.length("text").between(1, longest)))
-    rows = rows.select("doc_id", "text", label, F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)).alias("drawn"))
+    fits = F.length("text").between(1, longest)
+    rows = docs.where(fits).select("doc_id", *([label] if labels is None else []))
+    rows = rows if labels is None else rows.join(labels.select("doc_id", label), "doc_id")
+    rows = rows.where(F.col(label).isNotNull()).withColumn("drawn", F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)))
     counts = {r[label]: r["count"] for r in rows.groupBy(label).count().collect()}
     if not counts:
-        return rows.drop("drawn").limit(0).toPandas()
+        return docs.select("doc_id", "text", F.lit(None).alias(label)).limit(0).toPandas()
     # Draw a quarter more than needed, for chance, and cut to size below.
     limits = [F.when(F.col(label) == k, int(min(1.0, (1.25 * per_label + 20) / n) * (1 << 30))) for k, n in counts.items()]
-    drawn = rows.where(F.col("drawn") < F.coalesce(*limits)).toPandas().sort_values(["drawn", "doc_id"])
-    return drawn.groupby(label).head(per_label).drop(columns="drawn").reset_index(drop=True)
+    chosen = rows.where(F.col("drawn") < F.coalesce(*limits)).toPandas().sort_values(["drawn", "doc_id"])
+    chosen = chosen.groupby(label).head(per_label).drop_duplicates(["doc_id", label])
+    ids = docs.sparkSession.createDataFrame(chosen[["doc_id"]].drop_duplicates())
+    texts = docs.where(fits).select("doc_id", "text").join(F.broadcast(ids), "doc_id").toPandas()
+    return texts.merge(chosen, "left", "doc_id").sort_values(["drawn", "doc_id", "text"]).drop(columns="drawn").reset_index(drop=True)

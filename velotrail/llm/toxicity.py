@@ -1,6 +1,6 @@
 """Toxicity scores by a bidirectional gated recurrent network, trained in numpy.
 
-A text is cut into overlapping windows of words. A word enters as one number learned
+A text is cut into overlapping windows of words. A word enters as a vector learned
 for the whole word, and the mean of a learned vector for each pair of neighbouring
 characters, so that unseen spellings still say something. The network
 reads a window in both directions, and attention pools its states into one score.
@@ -27,7 +27,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 WINDOW, STEP = 32, 16
 WORDS, PAIRS = 1 << 20, 1 << 12  # places that words and character pairs are hashed to
-PAIR_SIZE, HIDDEN = 8, 8
+WORD_SIZE, PAIR_SIZE, HIDDEN = 3, 8, 8
+WORD_RATE = 0.3
 DECAY = 0.5
 _LETTERS = np.array([c >= 128 or chr(c).isalpha() for c in range(256)])
 _PRIME = 1_099_511_628_211
@@ -75,8 +76,8 @@ class Network:
         draw = np.random.default_rng(seed)
         near = lambda *shape: (draw.standard_normal(shape) / np.sqrt(shape[-2] if len(shape) > 1 else 1)).astype(np.float32)
         self.p = {
-            "word": np.zeros((WORDS, 1), np.float32), "pair": near(PAIRS, PAIR_SIZE) * 4,
-            "wx": near(2, 1 + PAIR_SIZE, 3 * HIDDEN), "wh": near(2, HIDDEN, 3 * HIDDEN) * 0.5, "b": np.zeros((2, 1, 3 * HIDDEN), np.float32),
+            "word": np.zeros((WORDS, WORD_SIZE), np.float32), "pair": near(PAIRS, PAIR_SIZE) * 4,
+            "wx": near(2, WORD_SIZE + PAIR_SIZE, 3 * HIDDEN), "wh": near(2, HIDDEN, 3 * HIDDEN) * 0.5, "b": np.zeros((2, 1, 3 * HIDDEN), np.float32),
             "att": near(2 * HIDDEN, 1) * 0.1, "out": near(2 * HIDDEN, 1), "bias": np.full(1, -1.0, np.float32),
         }
 
@@ -155,7 +156,7 @@ class Network:
         sizes = [len(f[0]) for f in features]
         filled = [f for f in features if len(f[0])]
         pairs = np.cumsum([0, *(len(f[1]) for f in filled)])
-        x = np.zeros((sum(sizes) + WINDOW, 1 + PAIR_SIZE), np.float32)
+        x = np.zeros((sum(sizes) + WINDOW, WORD_SIZE + PAIR_SIZE), np.float32)
         if filled:
             word, pair = (np.concatenate([f[i] for f in filled]) for i in (0, 1))
             x[:-WINDOW] = self.inputs(word, pair, np.concatenate([f[2] + at for f, at in zip(filled, pairs)]))
@@ -176,14 +177,14 @@ def fit(texts: list[str], toxic: list[int], rounds: int = 6, seed: int = 7) -> N
         net.p["out"][:], net.p["bias"][:] = 0, -2
         return net
     features = [words(t) for t in texts]
-    # A word's number is how many more toxic documents hold it than chance
-    # would have it, in standard deviations, of which two are taken as noise.
+    # A word's first number starts as how many more toxic documents hold it than
+    # chance would have it, in standard deviations, of which two are taken as noise.
     seen = np.zeros((2, WORDS), np.float32)
     for f, label in zip(features, toxic):
         seen[label, np.unique(f[0])] += 1
     expected = seen.sum(0) * y.mean()
     net.p["word"][:, 0] = np.clip((seen[1] - expected) / np.sqrt(expected + 1) - 2, 0, 4)
-    moments = {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in net.p.items()}
+    moments = {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in net.p.items() if k != "word"}
     draw, step = np.random.default_rng(seed), 0
     for turn in range(rounds):
         worst = [int(np.argmax(s)) for s in net.score_words(features)]
@@ -205,7 +206,9 @@ def fit(texts: list[str], toxic: list[int], rounds: int = 6, seed: int = 7) -> N
             for k, (_, pair, at) in enumerate(chosen):
                 if len(at):
                     lengths = np.diff(np.append(at, len(pair)))
-                    np.add.at(g["pair"], pair, np.repeat(d_x[:len(at), k, 1:] / lengths[:, None], lengths, 0))
+                    np.add.at(g["pair"], pair, np.repeat(d_x[:len(at), k, WORD_SIZE:] / lengths[:, None], lengths, 0))
+            for k, (word, _, _) in enumerate(chosen):  # few words occur in a batch, so only theirs move
+                np.subtract.at(net.p["word"], word, WORD_RATE * d_x[:len(word), k, :WORD_SIZE])
             for name, slope in g.items():  # Adam
                 m, v = moments[name]
                 m += 0.1 * (slope - m)
@@ -215,9 +218,17 @@ def fit(texts: list[str], toxic: list[int], rounds: int = 6, seed: int = 7) -> N
     return net
 
 
-def train(labelled: DataFrame, per_label: int = 3000, longest: int = 20_000) -> Network:
-    """Fit on at most ``per_label`` rows of each ``toxic`` label (0 or 1), of up to ``longest`` characters each."""
-    sample = labelled_sample(labelled.where("toxic in (0, 1)"), "toxic", per_label, longest)
+def train(docs: DataFrame, labels: DataFrame | None = None, per_label: int = 3000, longest: int = 20_000) -> Network:
+    """Fit on at most ``per_label`` documents of each ``toxic`` label (0 or 1), of up to ``longest`` characters each.
+
+    ``labels`` has the label of each ``doc_id``; without it, ``docs`` has the label
+    itself. Documents without a label take no part.
+    """
+    known = "toxic in (0, 1)"
+    if labels is None:
+        sample = labelled_sample(docs.where(known), "toxic", per_label, longest)
+    else:
+        sample = labelled_sample(docs, "toxic", per_label, longest, labels.where(known))
     return fit(sample["text"].tolist(), sample["toxic"].astype(int).tolist())
 
 
