@@ -101,3 +101,13 @@ def test_components_follow_long_chains(spark):
 def test_empty_table(spark, no_docs):
     assert simhash.near_duplicates(no_docs).count() == 0
     assert digest_index.new_index(spark, 4).add(no_docs).count() == 0
+
+
+def test_exact_copies_are_dropped_by_row_not_by_id(spark):
+    # Null and repeated ids beside unique texts, and fully repeated rows.
+    rows = [(None, "copy"), (1, "copy"), (None, "alone"), (2, "first"), (2, "copy"), (3, "twice"), (3, "twice"), (4, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").withColumn("digest", F.lit("clash"))
+    left = digest_index.drop_copies(docs, digest_index.new_index(spark, 4))
+    assert left.columns == docs.columns
+    assert sorted(((r["doc_id"], r["text"]) for r in left.collect()), key=str) == sorted(
+        [(1, "copy"), (None, "alone"), (2, "first"), (3, "twice"), (4, None)], key=str)

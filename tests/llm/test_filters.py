@@ -188,3 +188,17 @@ def test_toxic_words_are_learned_and_found_anywhere(spark, odd_docs, no_docs):
     assert found[2] > 0.5 and found[4] > 0.5 and max(found[i] for i in (1, 3, 5, 6)) < 0.5
     assert toxicity.score(odd_docs, net).where("score between 0 and 1").count() == odd_docs.count()
     assert toxicity.score(no_docs, toxicity.train(no_docs.withColumn("toxic", F.lit(1)))).count() == 0
+
+
+def test_function_words_are_only_asked_of_texts_in_their_script(spark):
+    russian = "сегодня утром дети вышли из дома и пошли в школу через старый парк, где уже лежал первый снег, а над рекой стоял густой туман"
+    english = "quick brown foxes jumped over lazy dogs while seven wizards boxed angry jackdaws near misty lakes under pale moonlight every single night"
+    docs = spark.createDataFrame([(1, russian), (2, english)], "doc_id bigint, text string")
+    found = {r["doc_id"]: r["quality"]["broken"] for r in quality.judge(docs).collect()}
+    assert found == {1: [], 2: ["hardly a function word"]}
+
+
+def test_language_is_unknown_without_a_letter(spark, odd_docs):
+    model = language.train(odd_docs.where(F.col("lang").isNotNull()))
+    found = language.identify(spark.createDataFrame([(1, "½ ² ٣"), (2, "é")], "doc_id bigint, text string"), model).collect()
+    assert {r["doc_id"]: r["lang_pred"] == "und" for r in found} == {1: True, 2: False}

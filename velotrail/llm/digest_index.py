@@ -68,7 +68,21 @@ def new_index(spark: SparkSession, buckets: int = 64) -> DigestIndex:
 
 
 def drop_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
-    """The documents whose text is new, with all their columns; one of each group of copies stays."""
-    decided = index.add(docs)
-    dropped = decided.where(~F.col("kept")).select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["dropped_id"]), "left_anti")
+    """The documents whose text is new, with all their columns; one of each group of copies stays.
+
+    Rows are told apart by id and text together, so a unique text stays whatever its id
+    is, null included. Of rows that repeat both, one stays.
+    """
+    decided = stage(index.add(docs).groupBy("doc_id", "text_sha256", "kept").count(), "decided")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("id"), text_digest(F.col("text")).alias("digest"))
+
+    def among(some: DataFrame) -> tuple[DataFrame, Column]:
+        some = some.select("doc_id", "text_sha256")
+        return some, rows["digest"].eqNullSafe(some["text_sha256"]) & rows["id"].eqNullSafe(some["doc_id"])
+
+    left = rows.join(*among(decided.where("NOT kept")), "left_anti")
+    repeated = decided.where("kept AND count > 1")
+    if not repeated.isEmpty():
+        once = rows.join(*among(repeated), "left_semi").groupBy("id", "digest").agg(F.first("row").alias("row"))
+        left = left.join(*among(repeated), "left_anti").select("row").union(once.select("row"))
+    return left.select("row.*")

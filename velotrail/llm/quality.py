@@ -50,7 +50,7 @@ BASE_RULES = [
 RULES = [
     Rule("words too short or long", "word_chars", "n_words", least=2, most=15),
     Rule("symbols in place of text", "n_symbols", "word_chars", most=0.15),
-    Rule("hardly a function word", "n_stop_words", "n_words", least=0.01),
+    Rule("hardly a function word", "n_stop_words", "n_latin_words", least=0.01),
     Rule("repeated lines", "n_dup_lines", "n_lines", most=0.5),
 ]
 
@@ -67,6 +67,8 @@ def measures(text: Column) -> Column:
         count(F.size(w), "n_words"),
         count(F.length(F.array_join(w, "")), "word_chars"),
         count(F.size(F.filter(w, lambda x: x.isin(cases))), "n_stop_words"),
+        # All words where half or more are plain ASCII, as in the listed languages; none in other scripts.
+        count(F.when(2 * F.size(F.filter(w, lambda x: F.octet_length(x) == F.length(x))) >= F.size(w), F.size(w)).otherwise(0), "n_latin_words"),
         count(_repeated_words(w), "n_repeat_words")))
     by_line = let(lines, lambda x: F.struct(
         count(F.size(x), "n_lines"), count(F.size(x) - F.size(F.array_distinct(x)), "n_dup_lines")))
@@ -106,7 +108,7 @@ def judge(docs: DataFrame, rules: list[Rule] = RULES, into: str = "quality") ->
 
 def _verdict(found: Column, rules: list[Rule]) -> Column:
     m = {"n_symbols": found["n_symbols"]}
-    m |= {n: found["by_word"][n] for n in ("n_words", "word_chars", "n_stop_words", "n_repeat_words")}
+    m |= {n: found["by_word"][n] for n in ("n_words", "word_chars", "n_stop_words", "n_latin_words", "n_repeat_words")}
     m |= {n: found["by_line"][n] for n in ("n_lines", "n_dup_lines")}
 
     def breaks(rule: Rule) -> Column:
