@@ -73,16 +73,15 @@ def test_stopped_backfill_resumes_to_the_same_end_state(spark, folder, seeded, t
     assert again == expected and _rows(refresh.landing(stopped)) == expected_landing
 
 
-def test_stop_before_a_swap_keeps_the_old_month(spark, folder, seeded, monkeypatch):
+def test_stop_before_a_month_is_published_keeps_the_old_month(spark, folder, seeded, monkeypatch):
     wh = seeded()
     old_june = _rows(refresh.landing(wh).where("source_month = '202506'"))
-    original = Warehouse._swap_in
 
-    def stop(self, staged, live):
-        raise KeyboardInterrupt("stopped before the swap")
+    def stop(self, change):
+        raise KeyboardInterrupt("stopped before the new list of folders")
 
-    monkeypatch.setattr(Warehouse, "_swap_in", stop)
-    with pytest.raises(KeyboardInterrupt):
-        refresh.backfill_months(wh, tables.backfill_requests(spark, folder), tables.trip_files(spark, folder))
-    monkeypatch.setattr(Warehouse, "_swap_in", original)
+    with monkeypatch.context() as patched:
+        patched.setattr(Warehouse, "_publish", stop)
+        with pytest.raises(KeyboardInterrupt):
+            refresh.backfill_months(wh, tables.backfill_requests(spark, folder), tables.trip_files(spark, folder))
     assert _rows(refresh.landing(wh).where("source_month = '202506'")) == old_june

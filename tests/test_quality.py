@@ -93,7 +93,7 @@ def test_failed_check_marks_the_run_failed(spark, scratch):
     assert quality.failed_checks(result.checks) == ["trips.unique(ride_id)"]
     (name,) = wh.list_names(f"{scratch}/_runs")
     status = json.loads(wh.read_text(f"{scratch}/_runs/{name}"))
-    assert status == {"passed": False, "failed_checks": ["trips.unique(ride_id)"]}
+    assert status["outcome"] == "failed" and not status["passed"] and status["failed_checks"] == ["trips.unique.ride_id"]
     assert result.summary.collect()[0].total_trips == 10
 
 

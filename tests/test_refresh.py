@@ -122,21 +122,6 @@ def test_refresh_needs_a_month(spark, scratch):
         refresh.refresh_month_trips(Warehouse(spark, scratch), None)
 
 
-def test_interrupted_swap_rolls_forward(spark, scratch):
-    wh = Warehouse(spark, scratch)
-    old = spark.createDataFrame([("202501", "old")], "source_month string, ride_id string")
-    wh.write_table("t", old, partition_by="source_month")
-    staged = wh.staging_path("t-part")
-    spark.createDataFrame([("new",)], "ride_id string").write.parquet(staged)
-    live = wh.partition_path("t", "source_month", "202501")
-    trash = f"{scratch}/_trash/stopped"
-    wh.write_text(f"{scratch}/_journal/stopped.json", json.dumps({"staged": staged, "live": live, "trash": trash}))
-    wh._rename(live, trash)  # stopped between the two renames
-    assert wh.recover() == ["stopped.json"]
-    assert [r.ride_id for r in wh.read("t").collect()] == ["new"]
-    assert wh.exists(trash) and wh.recover() == []
-
-
 def test_stopped_refresh_keeps_its_old_dates(spark, scratch):
     wh = Warehouse(spark, scratch)
     july = month_archive("202407", _month_rows("202407"))

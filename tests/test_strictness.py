@@ -61,34 +61,6 @@ def test_streams_read_a_table_of_several_files(spark, folder, scratch):
         assert one.exceptAll(many).count() == 0
 
 
-def _stop_inside_the_next_swap(wh, monkeypatch):
-    """Let the next replacement move the old rows away and then stop."""
-    done = []
-
-    def rename(src, dst):
-        if done:
-            raise KeyboardInterrupt
-        done.append(src)
-        Warehouse._rename(wh, src, dst)
-
-    monkeypatch.setattr(wh, "_rename", rename)
-
-
-def test_a_stop_between_two_renames_is_finished_by_the_next_run(spark, scratch, monkeypatch):
-    wh = Warehouse(spark, f"{scratch}/wh")
-    wh.create_table("trips_raw", schemas.TRIPS_RAW, "source_month")
-    rows = lambda *ids: raw_frame(spark, [GOOD | {"ride_id": i} for i in ids])
-    ids = lambda w: sorted(r.ride_id for r in w.read("trips_raw").collect())
-    wh.replace_partition("trips_raw", "202506", rows("old"))
-    _stop_inside_the_next_swap(wh, monkeypatch)
-    with pytest.raises(KeyboardInterrupt):
-        wh.replace_partition("trips_raw", "202506", rows("new"))
-    after = Warehouse(spark, f"{scratch}/wh")
-    assert ids(after) == ["new"]
-    after.replace_partition("trips_raw", "202506", rows("newer"))
-    assert ids(Warehouse(spark, f"{scratch}/wh")) == ["newer"]  # the old swap is not done again
-
-
 def test_every_refresh_records_its_old_dates(spark, scratch):
     wh = Warehouse(spark, f"{scratch}/wh")
     wh.create_table("trips", schemas.TRIPS, "source_month")

@@ -10,24 +10,28 @@ from velotrail.functions import exact_micros, half_up_div
 MICROS_PER_HUNDREDTH_MINUTE = 600_000
 
 
-def daily_trips(trips: DataFrame) -> DataFrame:
-    """Trips per start date, split by member and casual, with the mean exact length in minutes.
+def daily_sums(trips: DataFrame, *keys: str) -> DataFrame:
+    """Per start date (and ``keys``): trips, member and casual trips, and the exact duration sum in microseconds.
 
-    The mean uses the exact length to the microsecond (not the rounded
-    ``duration_seconds``) and is rounded half away from zero to 2 places in
-    integer arithmetic: hundredths of a minute = ``sum(micros) / (n * 600000)``.
-    A trip with unknown rider type counts only in ``total_trips``. Dates without
-    trips are absent. One shuffle on the date, with partial aggregation.
+    Sums of parts add up to those of the whole, so batches can be kept apart and
+    put together again. A trip with unknown rider type counts only in ``total_trips``.
     """
     micros = exact_micros("started_at", "ended_at").cast("decimal(38,0)")
-    agg = trips.groupBy(F.col("started_date").alias("trip_date")).agg(
+    return trips.groupBy(*keys, F.col("started_date").alias("trip_date")).agg(
         F.count(F.lit(1)).alias("total_trips"),
         F.count_if(F.col("member_casual") == "member").alias("member_trips"),
         F.count_if(F.col("member_casual") == "casual").alias("casual_trips"),
-        F.sum(micros).alias("_micros"),
+        F.sum(micros).cast("decimal(38,0)").alias("duration_micros"),
     )
-    hundredths = half_up_div(F.col("_micros"), F.col("total_trips") * F.lit(MICROS_PER_HUNDREDTH_MINUTE))
-    return agg.select(
+
+
+def daily_from_sums(sums: DataFrame) -> DataFrame:
+    """The daily mart from one row of sums per date, with the mean rounded half away from zero to 2 places.
+
+    Integer arithmetic: hundredths of a minute = ``sum(micros) / (n * 600000)``.
+    """
+    hundredths = half_up_div(F.col("duration_micros"), F.col("total_trips") * F.lit(MICROS_PER_HUNDREDTH_MINUTE))
+    return sums.select(
         "trip_date",
         "total_trips",
         "member_trips",
@@ -36,6 +40,22 @@ def daily_trips(trips: DataFrame) -> DataFrame:
     )
 
 
+def add_up_sums(sums: DataFrame) -> DataFrame:
+    """Put the sums of several batches together, one row per date."""
+    names = ["total_trips", "member_trips", "casual_trips", "duration_micros"]
+    return sums.groupBy("trip_date").agg(*(F.sum(c).cast(sums.schema[c].dataType).alias(c) for c in names))
+
+
+def daily_trips(trips: DataFrame) -> DataFrame:
+    """Trips per start date, split by member and casual, with the mean exact length in minutes.
+
+    The mean uses the exact length to the microsecond, not the rounded
+    ``duration_seconds``. Dates without trips are absent. One shuffle on the date,
+    with partial aggregation.
+    """
+    return daily_from_sums(daily_sums(trips))
+
+
 def station_monthly(trips: DataFrame) -> DataFrame:
     """Per batch and start station name: trip starts by rider type, first and last start.
 

@@ -2,9 +2,10 @@
 
 ``folder`` holds the input tables as ``<name>.parquet`` (``trips_raw``,
 ``trip_files``, ``backfill_requests``). Read-only reports return a lazy
-DataFrame over those tables. Jobs that write build their own warehouse in a
-fresh folder under the session's shared root (``spark.checkpoint.dir``), seed
-its landing table from ``trips_raw``, run, and return what the job reports.
+DataFrame over those tables. Jobs that write take the ``root`` of a warehouse and
+continue it. Without one they start a warehouse in a fresh folder under the session's
+shared root (``spark.checkpoint.dir``), whose landing table begins with the rows
+of ``trips_raw`` where they lie. They return what the job reports.
 """
 
 from __future__ import annotations
@@ -51,10 +52,11 @@ def _daily(spark: SparkSession, folder: str) -> DataFrame:
     return marts.daily_trips(_trips(spark, folder))
 
 
-def _warehouse(spark: SparkSession, folder: str, label: str, build: bool = False) -> Warehouse:
-    wh = Warehouse(spark, new_work_dir(spark, label))
-    refresh.seed_landing(wh, tables.trips_raw(spark, folder))
-    if build:
+def _warehouse(spark: SparkSession, folder: str, label: str, build: bool = False, root: str | None = None) -> Warehouse:
+    """The warehouse at ``root``, or a fresh one; a new one starts with the folder's landing rows where they lie."""
+    wh = Warehouse(spark, root or new_work_dir(spark, label))
+    refresh.attach_landing(wh, f"{folder.rstrip('/')}/trips_raw.parquet")
+    if build and not refresh.has_derived_tables(wh):
         refresh.build_derived_tables(wh)
     return wh
 
@@ -67,9 +69,9 @@ def clean_trips(spark: SparkSession, folder: str) -> DataFrame:
     return _trips(spark, folder)
 
 
-def legacy_clean_trips(spark: SparkSession, folder: str) -> DataFrame:
+def legacy_clean_trips(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Rebuild the older layer's trip table in full (rider column ``rider_type``) and return it."""
-    wh = Warehouse(spark, new_work_dir(spark, "legacy-trips"))
+    wh = Warehouse(spark, root or new_work_dir(spark, "legacy-trips"))
     wh.write_table("legacy_trips", _legacy(spark, folder))
     return wh.read("legacy_trips")
 
@@ -114,9 +116,9 @@ def station_activity(spark: SparkSession, folder: str) -> DataFrame:
     return _activity(spark, folder)
 
 
-def daily_by_rider(spark: SparkSession, folder: str) -> DataFrame:
+def daily_by_rider(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Rebuild the older daily table in full and return it."""
-    wh = Warehouse(spark, new_work_dir(spark, "daily-by-rider"))
+    wh = Warehouse(spark, root or new_work_dir(spark, "daily-by-rider"))
     wh.write_table("daily_by_rider", marts.daily_by_rider(_legacy(spark, folder)))
     return wh.read("daily_by_rider")
 
@@ -413,15 +415,15 @@ def validate_backfill_requests(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- jobs that write
 
 
-def load_month(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
+def load_month(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH, root: str | None = None) -> DataFrame:
     """Land one month's delivered archives into a landing table seeded from ``trips_raw``."""
-    wh = _warehouse(spark, folder, "load-month")
+    wh = _warehouse(spark, folder, "load-month", root=root)
     return refresh.load_month(wh, tables.trip_files(spark, folder), month)
 
 
-def backfill_months(spark: SparkSession, folder: str, request_id: int | None = None) -> DataFrame:
+def backfill_months(spark: SparkSession, folder: str, request_id: int | None = None, root: str | None = None) -> DataFrame:
     """Run a backfill request (default: the earliest) against a landing table seeded from ``trips_raw``."""
-    wh = _warehouse(spark, folder, "backfill")
+    wh = _warehouse(spark, folder, "backfill", root=root)
     counts = refresh.backfill_months(
         wh, tables.backfill_requests(spark, folder), tables.trip_files(spark, folder), request_id
     )
@@ -429,64 +431,111 @@ def backfill_months(spark: SparkSession, folder: str, request_id: int | None = N
 
 
 def resume_backfill(spark: SparkSession, folder: str, request_id: int | None = None, root: str | None = None) -> DataFrame:
-    """Run, or continue, a backfill in the warehouse at ``root`` (a fresh one when not given)."""
-    if root is None:
-        wh = _warehouse(spark, folder, "resume-backfill")
-    else:
-        wh = Warehouse(spark, root)
-    counts = refresh.backfill_months(
-        wh, tables.backfill_requests(spark, folder), tables.trip_files(spark, folder), request_id
-    )
-    return spark.createDataFrame(counts.collect(), counts.schema)
+    """Run, or continue, a backfill in the warehouse at ``root``: months already replaced are skipped."""
+    return backfill_months(spark, folder, request_id, root)
 
 
-def refresh_month_trips(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
+def refresh_month_trips(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH, root: str | None = None) -> DataFrame:
     """Refresh one batch of the stored trips from the landing table; returns that batch."""
-    wh = _warehouse(spark, folder, "refresh-trips", build=True)
+    wh = _warehouse(spark, folder, "refresh-trips", build=True, root=root)
     return refresh.refresh_month_trips(wh, month)
 
 
-def refresh_month_station_activity(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
+def refresh_month_station_activity(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH, root: str | None = None) -> DataFrame:
     """Refresh one batch of the stored per-station table; returns that batch."""
-    wh = _warehouse(spark, folder, "refresh-stations", build=True)
+    wh = _warehouse(spark, folder, "refresh-stations", build=True, root=root)
     refresh.refresh_month_trips(wh, month)
     return refresh.refresh_month_station_activity(wh, month)
 
 
-def refresh_touched_dates(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
+def refresh_touched_dates(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH, root: str | None = None) -> DataFrame:
     """Refresh the stored daily rows of every date one batch touches; returns those rows."""
-    wh = _warehouse(spark, folder, "refresh-dates", build=True)
+    wh = _warehouse(spark, folder, "refresh-dates", build=True, root=root)
     refresh.record_old_dates(wh, month)
     refresh.refresh_month_trips(wh, month)
     return refresh.refresh_touched_dates(wh, month)
 
 
-def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def full_refresh(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Rebuild all four derived tables from the landing table, check them, and summarise them."""
-    wh = _warehouse(spark, folder, "full-refresh")
+    wh = _warehouse(spark, folder, "full-refresh", root=root)
     return refresh.full_refresh(wh).summary
 
 
-def monthly_refresh(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH, full: bool = False) -> DataFrame:
+def monthly_refresh(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH, full: bool = False, root: str | None = None) -> DataFrame:
     """The monthly job: land a month, refresh incrementally, check, and return the summary row."""
-    wh = _warehouse(spark, folder, "monthly-refresh", build=True)
+    wh = _warehouse(spark, folder, "monthly-refresh", build=True, root=root)
     return refresh.monthly_refresh(wh, tables.trip_files(spark, folder), month, full).summary
 
 
-def replay_month_loads(spark: SparkSession, folder: str) -> DataFrame:
+def replay_month_loads(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Apply every delivered month in publication order incrementally; returns the daily table."""
-    wh = _warehouse(spark, folder, "replay", build=True)
+    wh = _warehouse(spark, folder, "replay", build=True, root=root)
     daily, _ = refresh.replay_month_loads(wh, tables.trip_files(spark, folder))
     return daily
 
 
-def schema_change_guard(spark: SparkSession, folder: str) -> DataFrame:
+def daily_revisions(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Apply every delivered month and list the days whose daily figures each load changed, old against new."""
+    wh = _warehouse(spark, folder, "revisions", build=True, root=root)
+    refresh.replay_month_loads(wh, tables.trip_files(spark, folder))
+    return refresh.daily_revisions(wh)
+
+
+def undo_month_load(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH, root: str | None = None) -> DataFrame:
+    """Take back the latest load of a month; returns the landing table.
+
+    A new warehouse first applies every delivered month, so that there is a load to undo.
+    """
+    wh = _warehouse(spark, folder, "undo-load", build=True, root=root)
+    if root is None:
+        refresh.replay_month_loads(wh, tables.trip_files(spark, folder))
+    return refresh.undo_month_load(wh, month)
+
+
+def reclaim_storage(spark: SparkSession, folder: str, minimum_age: float = 0, root: str | None = None) -> DataFrame:
+    """Remove the data that loads left in a warehouse, and say for each table what was removed and what is left.
+
+    A new warehouse first applies every delivered month. ``minimum_age`` is in seconds.
+    """
+    wh = _warehouse(spark, folder, "reclaim", build=True, root=root)
+    if root is None:
+        refresh.replay_month_loads(wh, tables.trip_files(spark, folder))
+    wh.clear_staging()
+    sizes = wh.reclaim(minimum_age)
+    # The daily sums are a part of the daily table.
+    sizes["daily_trips"] = tuple(map(sum, zip(sizes["daily_trips"], sizes.pop(refresh.DAILY_SUMS, (0, 0)))))
+    rows = [(name, wh.read(name).count(), *sizes[name]) for name in (refresh.LANDING, *schemas.DERIVED_TABLES)]
+    return spark.createDataFrame(rows, "table_name string, rows bigint, removed_bytes bigint, unused_bytes bigint")
+
+
+def refresh_run_log(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Run the jobs one after another on one warehouse, and return the log that they leave.
+
+    A full refresh, every backfill request in order, a monthly refresh, and a replay
+    of all deliveries. A refused or failed job is logged, and the next one runs.
+    """
+    wh = _warehouse(spark, folder, "run-log", root=root)
+    asked, listing = tables.backfill_requests(spark, folder), tables.trip_files(spark, folder)
+    ids = [r.request_id for r in asked.orderBy("requested_at", "request_id").collect()]  # typed by hand, so few
+    runs = [lambda: refresh.full_refresh(wh)]
+    runs += [lambda i=i: refresh.backfill_months(wh, asked, listing, i) for i in ids]
+    runs += [lambda: refresh.monthly_refresh(wh, listing, DEFAULT_MONTH), lambda: refresh.replay_month_loads(wh, listing)]
+    for run in runs:
+        try:
+            run()
+        except (refresh.BackfillRefused, refresh.LoadRefused, refresh.CleaningFailed):
+            pass  # its record says so
+    return refresh.run_log(wh)
+
+
+def schema_change_guard(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Try to write each derived table unchanged, and with a column added, removed and retyped.
 
     One row per table and change: what differs, whether the guarded write was
     accepted, and whether the stored table still has its rows and schema.
     """
-    wh = _warehouse(spark, folder, "schema-guard", build=True)
+    wh = _warehouse(spark, folder, "schema-guard", build=True, root=root)
     rows = []
     for name in schemas.DERIVED_TABLES:
         stored = wh.read(name)
@@ -518,8 +567,8 @@ def stream_daily_trips(spark: SparkSession, folder: str) -> DataFrame:
     return daily_stream.stream_daily_trips(spark, source, wh, path_glob=name)
 
 
-def stream_land_trip_files(spark: SparkSession, folder: str) -> DataFrame:
+def stream_land_trip_files(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """The landing table after streaming the delivery listing through the landing job."""
-    wh = _warehouse(spark, folder, "stream-landing")
+    wh = _warehouse(spark, folder, "stream-landing", root=root)
     source, name = tables.stream_source(spark, folder, "trip_files")
     return landing_stream.stream_land_trip_files(spark, source, wh, path_glob=name)

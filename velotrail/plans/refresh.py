@@ -6,25 +6,32 @@ Stored tables (under one :class:`~velotrail.warehouse.Warehouse` root):
 * ``trips`` and ``station_monthly`` -- partitioned by ``source_month``, so a
   month's refresh rewrites one partition and every read of one batch prunes
   the others;
+* ``daily_sums`` -- sums per date, partitioned by ``source_month`` too;
 * ``daily_trips`` and ``station_activity`` -- small tables (one row per date or
   station) rewritten whole.
 
-A monthly refresh reads one landing partition, rewrites the month's trips and
-station rows, then recomputes every date the month touched *before and after*
-its reload from the trips of all batches, so a date shared with another batch
+A monthly refresh reads one landing partition, rewrites the month's trips, station
+rows and daily sums, then adds up the sums of all batches for every date the month
+touched *before and after* its reload, so a date shared with another batch
 stays whole and a date that drops out is deleted. The old dates are written
 down before the trips are replaced, so a stop or a retry cannot lose them. The
 result equals a full refresh whatever was loaded before.
+
+Every run leaves a record of what it did (:func:`run_log`), and every refresh one of
+the daily figures that it revised (:func:`daily_revisions`).
 """
 
 from __future__ import annotations
 
 import json
 import re
+import time
 import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from velotrail import schemas
@@ -34,6 +41,10 @@ from velotrail.sources import members, requests as req
 from velotrail.warehouse import Warehouse
 
 LANDING = "trips_raw"
+DAILY_SUMS = "daily_sums"
+DAILY_FIGURES = ["total_trips", "member_trips", "casual_trips", "avg_trip_duration_minutes"]
+RUN_SCHEMA = ("job string, request_id bigint, months array<string>, loaded_months array<string>, outcome string, "
+              "failed_checks array<string>")
 
 
 class LoadRefused(RuntimeError):
@@ -72,6 +83,52 @@ def _is_bad_text(error: Exception) -> bool:
     return re.search(r"malformed [a-z_]+ text", text) is not None or "CAST_INVALID_INPUT" in text
 
 
+# ---------------------------------------------------------------- run records
+
+
+@contextmanager
+def recorded_run(wh: Warehouse, job: str, months: Iterable[str] = (), request_id: int | None = None) -> Iterator[dict]:
+    """Leave a lasting record of a run, however it ends; a job inside another one's run belongs to that run.
+
+    The outcome is ``refused`` when a request or files were refused and nothing changed,
+    else ``failed`` when cleaning, a check or anything else failed, else ``succeeded``.
+    """
+    if wh.open_run is not None:
+        yield wh.open_run
+        return
+    run = wh.open_run = {"months": set(months), "loaded_months": set(), "failed_checks": set(), "refused": False, "failed": False}
+    try:
+        yield run
+    except (LoadRefused, BackfillRefused):
+        run["refused"] = True
+        raise
+    except BaseException:
+        run["failed"] = True
+        raise
+    finally:
+        wh.open_run = None
+        write_run_record(wh, job, request_id, run)
+
+
+def write_run_record(wh: Warehouse, job: str, request_id: int | None, run: dict) -> None:
+    if run["refused"] and not run["loaded_months"] and not run["failed"]:
+        outcome = "refused"
+    else:
+        outcome = "failed" if run["failed"] or run["failed_checks"] else "succeeded"
+    record = {"job": job, "request_id": request_id, "outcome": outcome, "passed": outcome == "succeeded"}
+    record |= {name: sorted(run[name]) for name in ("months", "loaded_months", "failed_checks")}
+    wh.write_text(f"{wh.root}/_runs/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}.json", json.dumps(record))
+
+
+def run_log(wh: Warehouse) -> DataFrame:
+    """All recorded runs of a warehouse in order, numbered from 1."""
+    if not wh.list_names(f"{wh.root}/_runs"):
+        return wh.spark.createDataFrame([], f"run int, {RUN_SCHEMA}")
+    records = wh.spark.read.schema(RUN_SCHEMA).json(f"{wh.root}/_runs")
+    order = Window.orderBy(F.col("_metadata.file_name"))  # one row per run
+    return records.select(F.row_number().over(order).alias("run"), *records.columns)
+
+
 # ---------------------------------------------------------------- landing
 
 
@@ -80,6 +137,11 @@ def seed_landing(wh: Warehouse, raw: DataFrame) -> None:
     wh.write_table(LANDING, raw.select(*schemas.RAW_COLUMNS), partition_by="source_month")
 
 
+def attach_landing(wh: Warehouse, path: str) -> None:
+    """Start the landing table with the rows that lie at ``path``, without copying them."""
+    wh.create_table(LANDING, schemas.TRIPS_RAW, "source_month", outside=path)
+
+
 def landing(wh: Warehouse) -> DataFrame:
     return wh.read(LANDING)
 
@@ -104,8 +166,13 @@ def load_month(wh: Warehouse, listing: DataFrame, month: str) -> DataFrame:
     one unit, even when it becomes empty (a header-only file). A failure leaves
     the old batch in place. Loading the same month twice gives the same table.
     """
-    month = _require_month(month)
-    wh.recover()
+    with recorded_run(wh, "load_month", [] if month is None else [month]) as run:
+        _load_month(wh, listing, _require_month(month))
+        run["loaded_months"].add(month)
+    return landing(wh)
+
+
+def _load_month(wh: Warehouse, listing: DataFrame, month: str) -> None:
     archives = listing.where(F.col("archive_name").startswith(month))
     selection, records = stage_decoded(wh, archives)
     archive_rows = selection.collect()  # one row per archive of one month
@@ -118,9 +185,8 @@ def load_month(wh: Warehouse, listing: DataFrame, month: str) -> DataFrame:
         raise LoadRefused(f"refused archives for {month}: {[(r.archive_name, r.reason) for r in refused_rows]}")
     rows = members.align_records(records, members.landable_archives(selection, refused)).drop("archive_name")
     wh.create_table(LANDING, schemas.TRIPS_RAW, "source_month")
-    wh.replace_partition(LANDING, month, rows.select(*schemas.RAW_COLUMNS))
+    wh.replace_partition(LANDING, month, rows.select(*schemas.RAW_COLUMNS), remember=True)
     wh.clear_staging()
-    return landing(wh)
 
 
 # ---------------------------------------------------------------- incremental refresh
@@ -136,7 +202,7 @@ def _open_date_records(wh: Warehouse, month: str) -> list[str]:
     return [
         f"{folder}/{run}"
         for run in wh.list_names(folder)
-        if wh.exists(f"{folder}/{run}/old_dates") and not wh.exists(f"{folder}/{run}/done")
+        if wh.exists(f"{folder}/{run}/old_dates/_SUCCESS") and not wh.exists(f"{folder}/{run}/done")
     ]
 
 
@@ -182,18 +248,24 @@ def refresh_month_station_activity(wh: Warehouse, month: str) -> DataFrame:
 def refresh_touched_dates(wh: Warehouse, month: str) -> DataFrame:
     """Recompute the stored daily rows of every date batch ``month`` touched before or after its reload.
 
-    Each touched date is recomputed from the trips of all batches; a touched
-    date left without trips is deleted. The touched dates are calendar days
-    (a few dozen per batch), so they are collected and pushed into the scan as
-    an ``IN`` filter, which skips Parquet row groups by their date statistics.
+    The batch's own sums are refreshed first. Each touched date then adds up the
+    stored sums of all batches, so no other batch's trips are read; a touched date
+    left without trips is deleted. The touched dates are calendar days (a few dozen
+    per batch), so they are collected.
     """
     trips = wh.read("trips")
-    dates = reports.touched_dates(trips, month)
+    if wh.has_table(DAILY_SUMS):
+        own = trips.where(F.col("source_month") == F.lit(month))
+        wh.replace_partition(DAILY_SUMS, month, marts.daily_sums(own, "source_month"))
+    else:
+        wh.write_table(DAILY_SUMS, marts.daily_sums(trips, "source_month"), partition_by="source_month")
+    sums = wh.read(DAILY_SUMS)
+    dates = sums.where(F.col("source_month") == F.lit(month)).select(F.col("trip_date").alias("started_date"))
     records = _open_date_records(wh, month)
     for record in records:
         dates = dates.unionByName(wh.read_record(f"{record}/old_dates", dates.schema))
     touched = sorted({r.started_date for r in dates.distinct().collect()})
-    recomputed = marts.daily_trips(trips.where(F.col("started_date").isin(touched)))
+    recomputed = marts.daily_from_sums(marts.add_up_sums(sums.where(F.col("trip_date").isin(touched))))
     kept = wh.read("daily_trips").where(~F.col("trip_date").isin(touched))
     wh.write_table("daily_trips", kept.unionByName(recomputed), guard=True)
     for record in records:
@@ -208,7 +280,8 @@ def rebuild_station_activity(wh: Warehouse) -> DataFrame:
 
 
 def incremental_refresh(wh: Warehouse, month: str, on_bad_text: str = "raise") -> RunResult:
-    """Refresh batch ``month`` of every derived table, then check and summarise."""
+    """Refresh batch ``month`` of every derived table, record the revised days, then check and summarise."""
+    before = wh.version()
     record_old_dates(wh, month)
     failure = None
     try:
@@ -220,23 +293,63 @@ def incremental_refresh(wh: Warehouse, month: str, on_bad_text: str = "raise") -
     refresh_month_station_activity(wh, month)
     refresh_touched_dates(wh, month)
     rebuild_station_activity(wh)
+    record_revisions(wh, month, before)
     result = check_and_summarise(wh)
     if failure is not None:
         raise failure
     return result
 
 
+def record_revisions(wh: Warehouse, month: str, before: int) -> None:
+    """Keep a lasting record of the days whose stored figures differ from those of version ``before``."""
+    sides = [wh.read("daily_trips", version).select("trip_date", F.struct(*DAILY_FIGURES).alias(side))
+             for side, version in (("old", before), ("new", wh.version()))]
+    changed = sides[0].join(sides[1], "trip_date", "full").where(~F.col("old").eqNullSafe(F.col("new")))
+    figures = [F.col(f"{side}.{c}").alias(f"{side}_{c}") for c in DAILY_FIGURES for side in ("old", "new")]
+    revised = changed.select(F.lit(month).alias("source_month"), "trip_date", *figures)
+    wh.write_record(f"{wh.root}/_revisions/{time.time_ns():020d}-{month}", revised.coalesce(1))  # one row per day at most
+
+
+def daily_revisions(wh: Warehouse) -> DataFrame:
+    """Every day that a month's refresh changed, with its old and new figures; null where it had no row."""
+    figures = ", ".join(f"{side}_{c} {'decimal(18,2)' if c.startswith('avg') else 'bigint'}" for c in DAILY_FIGURES for side in ("old", "new"))
+    schema = f"source_month string, trip_date date, {figures}"
+    folders = [f"{wh.root}/_revisions/{name}" for name in wh.list_names(f"{wh.root}/_revisions")]
+    done = [folder for folder in folders if wh.exists(f"{folder}/_SUCCESS")]
+    return wh.spark.read.schema(schema).parquet(*done) if done else wh.spark.createDataFrame([], schema)
+
+
+def undo_month_load(wh: Warehouse, month: str) -> DataFrame:
+    """Bring back the batch that the latest load of ``month`` replaced, and refresh the derived tables.
+
+    Fails, and changes nothing, when there is no load to undo. Returns the landing table.
+    """
+    with recorded_run(wh, "undo_month_load", [month]) as run:
+        wh.undo(LANDING, _require_month(month))
+        run["loaded_months"].add(month)
+        try:
+            incremental_refresh(wh, month, on_bad_text="empty")
+        except CleaningFailed:
+            run["failed"] = True
+    return landing(wh)
+
+
 # ---------------------------------------------------------------- full refresh
 
 
 def build_derived_tables(wh: Warehouse) -> None:
     """Write trips, station_monthly, daily_trips and station_activity in full from the landing table."""
-    wh.recover()
     trips = clean.clean_trips(landing(wh)).sortWithinPartitions("started_date")
-    wh.write_table("trips", trips, partition_by="source_month")
+    try:
+        wh.write_table("trips", trips, partition_by="source_month")
+    except Exception as error:
+        if _is_bad_text(error):
+            raise CleaningFailed("the landing table has malformed time text") from error
+        raise
     stored = wh.read("trips")
     wh.write_table("station_monthly", marts.station_monthly(stored), partition_by="source_month")
-    wh.write_table("daily_trips", marts.daily_trips(stored))
+    wh.write_table(DAILY_SUMS, marts.daily_sums(stored, "source_month"), partition_by="source_month")
+    wh.write_table("daily_trips", marts.daily_from_sums(marts.add_up_sums(wh.read(DAILY_SUMS))))
     wh.write_table("station_activity", marts.station_activity(wh.read("station_monthly")))
 
 
@@ -261,10 +374,9 @@ def summary_row(daily: DataFrame, activity: DataFrame) -> DataFrame:
 
 
 def check_and_summarise(wh: Warehouse) -> RunResult:
-    """Run the 17 checks on the written tables, record the run's outcome, and summarise.
+    """Run the 17 checks on the written tables, add the failed ones to the run's record, and summarise.
 
-    The run is marked failed (``passed`` false, and a status record under
-    ``_runs`` with the failed checks) when any check fails; nothing is undone.
+    The run is marked failed when any check fails; nothing is undone.
     """
     checks = quality.quality_report(check_tables(wh)).collect()  # 17 rows
     spark = wh.spark
@@ -278,16 +390,17 @@ def check_and_summarise(wh: Warehouse) -> RunResult:
 
 
 def record_outcome(wh: Warehouse, checks: list[Row]) -> None:
-    """Write a lasting record that says whether the run passed and which checks failed."""
-    failed = quality.failed_checks(checks)
-    status = {"passed": not failed, "failed_checks": failed}
-    wh.write_text(f"{wh.root}/_runs/{wh.run_id}-{uuid.uuid4().hex[:8]}.json", json.dumps(status))
+    """Note the failed checks, as ``table.check.column``, in the record of the run."""
+    with recorded_run(wh, "quality_report") as run:
+        run["failed_checks"] |= {f"{r.table_name}.{r.check_name}.{r.column_name}" for r in checks if not r.passed}
 
 
 def full_refresh(wh: Warehouse) -> RunResult:
     """Rebuild all four derived tables from the whole landing table, check them and summarise them."""
-    build_derived_tables(wh)
-    return check_and_summarise(wh)
+    with recorded_run(wh, "full_refresh") as run:
+        run["months"] |= {r.source_month for r in landing(wh).select("source_month").distinct().collect()}  # one row per batch
+        build_derived_tables(wh)
+        return check_and_summarise(wh)
 
 
 def has_derived_tables(wh: Warehouse) -> bool:
@@ -302,10 +415,12 @@ def monthly_refresh(wh: Warehouse, listing: DataFrame, month: str, full: bool =
     way the tables equal a full refresh over the landing table after the load,
     and running the same month again changes nothing.
     """
-    load_month(wh, listing, month)
-    if full or not has_derived_tables(wh):
-        return full_refresh(wh)
-    return incremental_refresh(wh, month)
+    with recorded_run(wh, "monthly_refresh", [month]):
+        load_month(wh, listing, month)
+        if full or not has_derived_tables(wh):
+            build_derived_tables(wh)
+            return check_and_summarise(wh)
+        return incremental_refresh(wh, month)
 
 
 # ---------------------------------------------------------------- replay and backfill
@@ -332,18 +447,21 @@ def replay_month_loads(wh: Warehouse, listing: DataFrame) -> tuple[DataFrame, li
     """
     if not has_derived_tables(wh):
         full_refresh(wh)
-    outcomes = []
-    for month in delivery_order(listing):
-        try:
-            load_month(wh, listing, month)
-        except LoadRefused:
-            outcomes.append((month, "refused"))
-            continue
-        try:
-            incremental_refresh(wh, month, on_bad_text="empty")
-            outcomes.append((month, "loaded"))
-        except CleaningFailed:
-            outcomes.append((month, "failed"))
+    outcomes, months = [], delivery_order(listing)
+    with recorded_run(wh, "replay_month_loads", months) as run:
+        for month in months:
+            try:
+                load_month(wh, listing, month)
+            except LoadRefused:
+                outcomes.append((month, "refused"))
+                run["refused"] = True
+                continue
+            try:
+                incremental_refresh(wh, month, on_bad_text="empty")
+                outcomes.append((month, "loaded"))
+            except CleaningFailed:
+                outcomes.append((month, "failed"))
+                run["failed"] = True
     wh.write_text(f"{wh.root}/_replay/{wh.run_id}-{uuid.uuid4().hex[:8]}.json", json.dumps(outcomes))
     return wh.read("daily_trips"), outcomes
 
@@ -372,15 +490,22 @@ def backfill_months(
     tables are rebuilt and checked afterwards. ``on_month_done(month)`` is
     called after each month is recorded.
     """
-    wh.recover()
     chosen = _pick_request(requests, request_id)
     info = req.with_validity(chosen).collect()  # one row
     if not info:
         raise BackfillRefused(f"no backfill request {request_id!r}")
     request = info[0]
-    if not request.valid:
-        raise BackfillRefused(f"request {request.request_id} is not a valid 'YYYYMM' range")
     months = [r.source_month for r in req.request_months(chosen).orderBy("source_month").collect()]
+    with recorded_run(wh, "backfill_months", months, request.request_id) as run:
+        if not request.valid:
+            raise BackfillRefused(f"request {request.request_id} is not a valid 'YYYYMM' range")
+        _backfill(wh, request, months, listing, run, on_month_done)
+        if request.run_models:
+            full_refresh(wh)
+    return reports.raw_batch_counts(landing(wh))
+
+
+def _backfill(wh: Warehouse, request: Row, months: list[str], listing: DataFrame, run: dict, on_month_done) -> None:
     archives = listing.where(members.batch_of("archive_name").isin(months))
     delivered = {r.source_month for r in req.delivered_months(archives).collect()}
     missing = [m for m in months if m not in delivered]
@@ -400,11 +525,9 @@ def backfill_months(
             continue
         month_records = records.where(F.col("archive_name").startswith(month))
         rows = members.align_records(month_records, landable).select(*schemas.RAW_COLUMNS)
-        wh.replace_partition(LANDING, month, rows)
+        wh.replace_partition(LANDING, month, rows, remember=True)
+        run["loaded_months"].add(month)
         wh.write_text(marker, month)
         if on_month_done is not None:
             on_month_done(month)
     wh.clear_staging()
-    if request.run_models:
-        full_refresh(wh)
-    return reports.raw_batch_counts(landing(wh))

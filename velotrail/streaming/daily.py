@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from velotrail import schemas
-from velotrail.functions import exact_micros, half_up_div
 from velotrail.operators.clean import clean_trips
-from velotrail.operators.marts import MICROS_PER_HUNDREDTH_MINUTE
+from velotrail.operators.marts import daily_from_sums, daily_sums
 from velotrail.warehouse import Warehouse
 
 STATE_TABLE = "daily_trip_sums"
@@ -36,29 +35,6 @@ STATE_SCHEMA = T.StructType(
 )
 
 
-def daily_sums(trips: DataFrame) -> DataFrame:
-    """Per start date: trips, member and casual trips, and the exact duration sum in microseconds."""
-    micros = exact_micros("started_at", "ended_at").cast("decimal(38,0)")
-    return trips.groupBy(F.col("started_date").alias("trip_date")).agg(
-        F.count(F.lit(1)).alias("total_trips"),
-        F.count_if(F.col("member_casual") == "member").alias("member_trips"),
-        F.count_if(F.col("member_casual") == "casual").alias("casual_trips"),
-        F.sum(micros).cast("decimal(38,0)").alias("duration_micros"),
-    )
-
-
-def daily_from_sums(sums: DataFrame) -> DataFrame:
-    """The daily table from per-date sums, with the mean rounded half away from zero to 2 places."""
-    hundredths = half_up_div(F.col("duration_micros"), F.col("total_trips") * F.lit(MICROS_PER_HUNDREDTH_MINUTE))
-    return sums.select(
-        "trip_date",
-        "total_trips",
-        "member_trips",
-        "casual_trips",
-        (hundredths / F.lit(100)).cast("decimal(18,2)").alias("avg_trip_duration_minutes"),
-    )
-
-
 def run_daily_stream(
     spark: SparkSession,
     source: str,
