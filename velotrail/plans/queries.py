@@ -379,6 +379,11 @@ def refused_archives(spark: SparkSession, folder: str) -> DataFrame:
     return members.refused_archives(tables.trip_files(spark, folder))
 
 
+def locate_file_faults(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record that makes a delivered CSV file unreadable, by line, for the publisher to mend."""
+    return members.file_faults(tables.trip_files(spark, folder))
+
+
 def parse_trip_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every landable CSV member as all-text landing rows, aligned by column name and tagged."""
     return members.parse_trip_files(tables.trip_files(spark, folder))

@@ -397,8 +397,9 @@ def record_outcome(wh: Warehouse, checks: list[Row]) -> None:
 
 def full_refresh(wh: Warehouse) -> RunResult:
     """Rebuild all four derived tables from the whole landing table, check them and summarise them."""
-    with recorded_run(wh, "full_refresh") as run:
-        run["months"] |= {r.source_month for r in landing(wh).select("source_month").distinct().collect()}  # one row per batch
+    own = wh.open_run is None
+    months = [r.source_month for r in landing(wh).select("source_month").distinct().collect()] if own else []  # one row per batch
+    with recorded_run(wh, "full_refresh", months):
         build_derived_tables(wh)
         return check_and_summarise(wh)
 

@@ -2,19 +2,19 @@
 
 The listing holds one row per archive member with its bytes (``body``). Every
 step that only needs names works on ``archive_name`` and ``member_path``, so the
-Parquet scan never reads the bodies for it. Bodies are decoded once per member
-on an executor (``mapInArrow``): a CSV with quoted line breaks cannot be split,
-so parallelism comes from the number of members. Everything after decoding --
+Parquet scan never reads the bodies for it. One task finds, by counting quotes, where
+records end in a body, and cuts it there into pieces. All tasks then share the
+decoding, which numpy does for a whole piece at once. Everything after decoding --
 header slugs, drift, ragged records, alignment by name -- is Spark expressions
 and joins against one small row per archive.
 """
 
 from __future__ import annotations
 
-import csv
-import io
 import sys
+from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -53,8 +53,16 @@ _ARROW_SCHEMA = pa.schema(
     ]
 )
 
-# Records per Arrow batch handed back to Spark while decoding one member.
+# Records per Arrow batch handed back to Spark while decoding.
 DECODE_BATCH_RECORDS = 20_000
+# Bytes of a member that one task decodes at once; a longer record makes a larger piece.
+PIECE_BYTES = 16 << 20
+
+_PIECES = pa.schema([("archive_name", pa.string()), ("member_path", pa.string()), ("first_record", pa.int64()),
+                     ("first_line", pa.int64()), ("header_fields", pa.int32()), ("content", pa.binary())])
+_PIECE_SCHEMA = "archive_name string, member_path string, first_record bigint, first_line bigint, header_fields int, content binary"
+_FAULTS = pa.schema([("archive_name", pa.string()), ("record_number", pa.int64()), ("line_number", pa.int64()),
+                     ("fields", pa.int32()), ("fault", pa.string())])
 
 
 def batch_of(name: Column | str) -> Column:
@@ -111,62 +119,169 @@ def csv_member_bodies(listing: DataFrame, selection: DataFrame | None = None) ->
 # ---------------------------------------------------------------- decoding
 
 
-def _decode_member(archive: str, member: str, body: bytes, header_only: bool):
-    # Decode incrementally: a large member is never held as one Python string.
-    text = io.TextIOWrapper(io.BytesIO(body), encoding="utf-8", errors="strict", newline="")
-    reader = csv.reader(text, quoting=csv.QUOTE_NOTNULL)
-    cols = {name: [] for name in _ARROW_SCHEMA.names}
-
-    def flush():
-        batch = pa.RecordBatch.from_pydict(cols, schema=_ARROW_SCHEMA)
-        for values in cols.values():
-            values.clear()
-        return batch
-
-    header = next(reader, None)
-    # A header name is text as written: an unquoted empty name is '', not NULL.
-    header = [] if header is None else ["" if name is None else name for name in header]
-    width = len(header)
-    for record_no, fields in enumerate([header] if header_only else _chain(header, reader)):
-        cols["archive_name"].append(archive)
-        cols["member_path"].append(member)
-        cols["record_no"].append(record_no)
-        cols["n_fields"].append(len(fields))
-        cols["header_fields"].append(width)
-        cols["fields"].append(fields)
-        if len(cols["record_no"]) >= DECODE_BATCH_RECORDS:
-            yield flush()
-    if cols["record_no"]:
-        yield flush()
-
-
-def _chain(header, reader):
-    yield header
-    yield from reader
-
-
-def _decoder(header_only: bool):
-    def decode(batches):
-        csv.field_size_limit(min(sys.maxsize, 2**31 - 1))
-        for batch in batches:
-            archives = batch.column("archive_name").to_pylist()
-            members = batch.column("member_path").to_pylist()
-            bodies = batch.column("body")
-            for i, (archive, member) in enumerate(zip(archives, members)):
-                yield from _decode_member(archive, member, bodies[i].as_py(), header_only)
+@dataclass
+class Records:
+    """Where the records and fields of some CSV bytes begin and end, and which bytes are text.
 
-    return decode
+    The bytes start outside quotes. A double quote opens or closes quoting wherever it
+    stands; inside quotes a doubled one is text, as are commas and line breaks. An
+    unquoted LF or CR LF ends a record, and a final one starts none.
+    """
+
+    data: np.ndarray
+    starts: np.ndarray  # of every field
+    ends: np.ndarray
+    last: np.ndarray  # places, among the fields, of the last of each record
+    text: np.ndarray  # whether a byte is part of a value
+    open: bool  # whether quoting is still open at the end
+
+    @staticmethod
+    def find(content: bytes) -> Records:
+        data = np.frombuffer(content, np.uint8)
+        quote = data == 34
+        inside = (np.cumsum(quote, dtype=np.uint8) & 1).astype(bool)
+        line_end = (data == 10) & ~inside
+        ends = np.flatnonzero(line_end | ((data == 44) & ~inside))
+        if len(data) and not line_end[-1]:
+            ends = np.append(ends, len(data))
+        starts = np.append(0, ends[:-1] + 1)[:len(ends)]
+        last = np.flatnonzero(np.append(line_end, True)[ends])
+        text = ~quote
+        text[1:] |= quote[1:] & quote[:-1] & inside[1:]
+        text[ends[ends < len(data)]] = False
+        before = ends[last]
+        before = before[(before > starts[last]) & (before < len(data))]
+        returns = before[data[before - 1] == 13] - 1
+        text[returns] = False
+        ends = ends.copy()
+        ends[np.searchsorted(ends, returns + 1)] -= 1
+        return Records(data, starts, ends, last, text, bool(len(data) and inside[-1]))
+
+    def n_fields(self) -> np.ndarray:
+        return np.diff(np.append(-1, self.last))
+
+    def fields(self, header: bool) -> pa.Array:
+        """The values of each record: an empty field is NULL, and ``""`` or an empty name in a header is ''."""
+        kept = np.append(0, np.cumsum(self.text, dtype=np.int32)).astype(np.int32)
+        there = self.ends > self.starts
+        if header and len(self.last):
+            there[:self.last[0] + 1] = True
+        buffers = [np.packbits(there, bitorder="little"), np.append(kept[self.starts], kept[-1]).astype(np.int32), self.data[self.text]]
+        values = pa.Array.from_buffers(pa.string(), len(there), [pa.py_buffer(np.ascontiguousarray(b)) for b in buffers])
+        values.validate(full=True)  # refuses text that is not UTF-8
+        return pa.ListArray.from_arrays(pa.array(np.append(0, self.last + 1), pa.int32()), values)
+
+
+def _cut(header_only: bool):
+    """Cut each body into pieces of whole records, and say where each piece starts."""
+    def cut(batches):
+        for batch in batches:
+            for archive, member, body in zip(*(batch.column(c) for c in (*KEYS, "body"))):
+                body, start, record, line, width = memoryview(body.as_buffer()), 0, 0, 1, None
+                inside, found, lines, records = False, 0, 0, 0
+                while start < len(body) or width is None:
+                    # Look for the last line end outside quotes; a longer record takes more blocks.
+                    stop, block = -1, np.frombuffer(body[start + found:start + found + PIECE_BYTES], np.uint8)
+                    parity = (np.cumsum(block == 34, dtype=np.uint8) & 1).astype(bool) ^ inside
+                    line_ends = np.flatnonzero((block == 10) & ~parity)
+                    if width is None:
+                        if not len(line_ends) and start + found + len(block) < len(body):
+                            found, inside = found + len(block), bool(parity[-1])
+                            continue
+                        first = found + int(line_ends[0]) + 1 if len(line_ends) else len(body)
+                        width = int(Records.find(bytes(body[:first])).n_fields()[:1].sum())
+                        if header_only:
+                            yield _piece(archive, member, 0, 1, width, bytes(body[:first]))
+                            break
+                    at_end = start + found + len(block) >= len(body)
+                    if not at_end and not len(line_ends):
+                        found, inside = found + len(block), bool(parity[-1])
+                        continue
+                    stop = len(body) if at_end else start + found + int(line_ends[-1]) + 1
+                    piece = bytes(body[start:stop])
+                    yield _piece(archive, member, record, line, width, piece)
+                    records, lines = len(line_ends) if not at_end else 0, piece.count(b"\n")
+                    record, line, start, found, inside = record + records, line + lines, stop, 0, False
+
+    return cut
+
+
+def _piece(archive, member, record: int, line: int, width: int, content: bytes) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict(
+        {"archive_name": [archive.as_py()], "member_path": [member.as_py()], "first_record": [record], "first_line": [line],
+         "header_fields": [width], "content": [content]}, schema=_PIECES)
+
+
+def _each_piece(batches):
+    for batch in batches:
+        for i in range(batch.num_rows):
+            row = {name: batch.column(name)[i] for name in batch.schema.names}
+            yield {name: value.as_py() for name, value in row.items()}
+
+
+def _decode(batches):
+    for piece in _each_piece(batches):
+        found = Records.find(piece["content"])
+        n_fields, fields = found.n_fields(), found.fields(piece["first_record"] == 0)
+        if piece["first_record"] == 0 and not len(fields):  # an empty file has an empty header
+            n_fields, fields = np.zeros(1, np.int64), pa.array([[]], pa.list_(pa.string()))
+        if found.open:
+            n_fields[-1] = -1  # quoting never ends: no header matches
+        for start in range(0, len(fields), DECODE_BATCH_RECORDS):
+            part = fields[start:start + DECODE_BATCH_RECORDS]
+            numbers = np.arange(start, start + len(part))
+            yield pa.RecordBatch.from_arrays(
+                [pa.repeat(pa.scalar(piece[c], pa.string()), len(part)) for c in KEYS]
+                + [pa.array(numbers + piece["first_record"], pa.int64()), pa.array(n_fields[numbers], pa.int32()),
+                   pa.array(np.full(len(part), piece["header_fields"]), pa.int32()), part], schema=_ARROW_SCHEMA)
+
+
+def _faults(batches):
+    for piece in _each_piece(batches):
+        found = Records.find(piece["content"])
+        n_fields, data = found.n_fields(), piece["content"]
+        starts = found.starts[np.append(0, found.last[:-1] + 1)[:len(found.last)]] if len(found.last) else found.last
+        fault = np.where(n_fields != piece["header_fields"], "ragged_record", "").astype(object)
+        try:
+            data.decode("utf-8")
+        except UnicodeDecodeError:
+            for i, (a, b) in enumerate(zip(starts, np.append(starts[1:], len(data)))):
+                if data[a:b].decode("utf-8", "ignore").encode("utf-8") != data[a:b]:
+                    fault[i] = "not_utf8"
+        if found.open:
+            fault[-1] = "unclosed_quote"
+        at = np.flatnonzero(fault != "")
+        lines = np.searchsorted(np.flatnonzero(found.data == 10), starts[at]) + piece["first_line"]
+        yield pa.RecordBatch.from_pydict({
+            "archive_name": [piece["archive_name"]] * len(at), "record_number": at + piece["first_record"], "line_number": lines,
+            "fields": n_fields[at].astype(np.int32), "fault": fault[at].tolist()}, schema=_FAULTS)
+
+
+def record_pieces(bodies: DataFrame, header_only: bool = False) -> DataFrame:
+    """The members' bytes in pieces of whole records, dealt out so that several tasks can share one file."""
+    pieces = bodies.select(*KEYS, "body").mapInArrow(_cut(header_only), _PIECE_SCHEMA)
+    return pieces if header_only else pieces.repartition(*KEYS, "first_record")
 
 
 def decode_records(bodies: DataFrame, header_only: bool = False) -> DataFrame:
     """CSV records of each member: record 0 is the header; an unquoted empty field is NULL, ``""`` is ''.
 
     Comma separator, double-quote quoting with doubled quotes, quoted commas
-    and line breaks kept as text, LF or CRLF line ends; a final line end is not
+    and line breaks kept as text, LF or CR LF line ends; a final line end is not
     an empty record. Each row carries its own field count and the header's, so
-    a ragged record is a plain filter. Bodies must be UTF-8.
+    a ragged record is a plain filter. A record whose quotes never close counts -1
+    fields. Bodies must be UTF-8.
+    """
+    return record_pieces(bodies, header_only).mapInArrow(_decode, RECORD_SCHEMA)
+
+
+def file_faults(listing: DataFrame) -> DataFrame:
+    """Every record that makes a delivered CSV unreadable: its number from 0, its first line from 1, fields and fault.
+
+    The first fault that applies: ``unclosed_quote``, ``not_utf8`` or ``ragged_record``.
     """
-    return bodies.select(*KEYS, "body").mapInArrow(_decoder(header_only), RECORD_SCHEMA)
+    schema = "archive_name string, record_number bigint, line_number bigint, fields int, fault string"
+    return record_pieces(csv_member_bodies(listing)).mapInArrow(_faults, schema)
 
 
 def decode_deliveries(listing: DataFrame) -> tuple[DataFrame, DataFrame]:
