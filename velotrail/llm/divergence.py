@@ -33,7 +33,7 @@ BILLION = 1_000_000_000
 _TERMS = bytes(c if c >= 128 or 97 <= c <= 122 else c + 32 if 65 <= c <= 90 else 32 for c in range(256))
 
 
-def term_counts(docs: DataFrame, held: int = 200_000) -> DataFrame:
+def term_counts(docs: DataFrame, held: int = 1_000_000) -> DataFrame:
     """``lang, source, term``, its occurrences ``n`` and the documents ``docs`` with it; partly added up.
 
     A null text, language or source counts as empty. Each group also has a row with
@@ -45,13 +45,13 @@ def term_counts(docs: DataFrame, held: int = 200_000) -> DataFrame:
         size = 0
         for batch in batches:
             for lang, source, text in zip(batch["lang"], batch["source"], batch["text"]):
-                found = Counter(text.encode("utf-8").translate(_TERMS).split())
+                found = text.encode("utf-8").translate(_TERMS).split()
                 if (lang, source) not in seen:
                     seen[lang, source] = Counter(), Counter()
                 n, held_by = seen[lang, source]
                 before = len(n)
                 n.update(found)
-                held_by.update(found.keys())
+                held_by.update(set(found))
                 size += len(n) - before
                 if size > held:
                     yield from frames(seen)
@@ -73,12 +73,11 @@ def kept_terms(docs: DataFrame, least: int = 3) -> DataFrame:
     Returns ``lang, source, term, n`` and ``total``, the term's occurrences in the
     language. Each group's row with a null term stays.
     """
-    with small_batches(docs.sparkSession):
-        parts = stage(term_counts(docs), "term-parts")
     language = Window.partitionBy("lang", "term")
-    counts = parts.repartition("lang", "term").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    counts = term_counts(docs).repartition("lang", "term").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
     counts = counts.select("lang", "source", "term", "n", F.sum("n").over(language).alias("total"), F.sum("docs").over(language).alias("held_by"))
-    return stage(counts.where(F.col("term").isNull() | (F.col("held_by") >= least)).drop("held_by"), "terms")
+    with small_batches(docs.sparkSession):
+        return stage(counts.where(F.col("term").isNull() | (F.col("held_by") >= least)).drop("held_by"), "terms")
 
 
 def share(count: Column, total: Column, n_terms: Column) -> Column:
