@@ -12,7 +12,7 @@ import pytest
 
 from velotrail import schemas
 from velotrail.plans import queries as jobs
-from velotrail.sources import tables
+from velotrail.sources import members, requests, tables
 
 LANDING = schemas.SOURCE_COLUMNS
 
@@ -22,40 +22,31 @@ def _slug(name):
     return re.sub(r"[^a-z0-9]+", "_", text).strip("_")
 
 
-def _candidate(path):
-    segments = path.split("/")
-    return path.lower().endswith(".csv") and "__MACOSX" not in segments and not segments[-1].startswith(".")
-
-
 class Expected:
     """The delivery rules applied member by member on the driver, for small test listings."""
 
-    def __init__(self, listing_rows, requests_rows):
+    def __init__(self, listing_rows, selected_rows):
         bodies = {}
         for r in listing_rows:
             bodies.setdefault((r.archive_name, r.member_path), bytes(r.body))
         self.archives = sorted({a for a, _ in bodies})
-        self.selection, self.headers, self.records = {}, {}, {}
+        self.selection = {r.archive_name: r for r in selected_rows}
+        self.headers, self.records = {}, {}
         for archive in self.archives:
-            found = sorted(p for a, p in bodies if a == archive and _candidate(p))
-            self.selection[archive] = found
-            if len(found) == 1:
-                parsed = list(csv.reader(io.StringIO(bodies[(archive, found[0])].decode("utf-8"), newline=""),
+            found = self.selection[archive].csv_member
+            if found is not None:
+                parsed = list(csv.reader(io.StringIO(bodies[(archive, found)].decode("utf-8"), newline=""),
                                          quoting=csv.QUOTE_NOTNULL))
                 self.headers[archive] = parsed[0] if parsed else []
                 self.records[archive] = parsed[1:]
         self.reasons = {}
         for archive in self.archives:
-            found = self.selection[archive]
-            if not found:
-                self.reasons[archive] = "no_csv"
-            elif len(found) > 1:
-                self.reasons[archive] = "several_csv"
+            if self.selection[archive].status != "ok":
+                self.reasons[archive] = self.selection[archive].status
             elif any(len(rec) != len(self.headers[archive]) for rec in self.records[archive]):
                 self.reasons[archive] = "ragged_record"
             elif not self.drift(archive)[3]:
                 self.reasons[archive] = "header_mismatch"
-        self.requests = requests_rows
 
     def drift(self, archive):
         names = [_slug(n) for n in self.headers[archive]]
@@ -76,32 +67,12 @@ class Expected:
                 out.append((archive, archive[:6], *[row.get(c) for c in LANDING]))
         return out
 
-    def ready(self):
-        delivered = {a[:6] for a in self.archives}
-        refused_months = {a[:6] for a in self.reasons}
-        pattern = re.compile(r"[0-9]{4}(0[1-9]|1[0-2])")
-        out = {}
-        for r in self.requests:
-            valid = all(m is not None and pattern.fullmatch(m) for m in (r.start_month, r.end_month)) and (
-                r.start_month <= r.end_month
-            )
-            months = []
-            if valid:
-                y, m = int(r.start_month[:4]), int(r.start_month[4:])
-                while f"{y:04d}{m:02d}" <= r.end_month:
-                    months.append(f"{y:04d}{m:02d}")
-                    y, m = (y + 1, 1) if m == 12 else (y, m + 1)
-            ok = bool(valid) and all(mm in delivered and mm not in refused_months for mm in months)
-            out[r.request_id] = (bool(valid), len(months) if valid else None, ok)
-        return out
-
 
 @pytest.fixture(scope="module", params=["folder", "odd_folder"])
 def case(spark, request):
     path = request.getfixturevalue(request.param)
     listing = tables.trip_files(spark, path).collect()
-    reqs = tables.backfill_requests(spark, path).collect()
-    return path, Expected(listing, reqs)
+    return path, Expected(listing, jobs.select_csv_member(spark, path).collect())
 
 
 def test_normalize_headers(spark, case):
@@ -140,10 +111,37 @@ def test_delivery_inventory(spark, case):
     assert got == {m: (v[0], v[1], v[2], landed.get(m, 0)) for m, v in want.items()}
 
 
-def test_validate_backfill_requests(spark, case):
-    path, exp = case
-    got = {r.request_id: (r.valid, r.months, r.ready) for r in jobs.validate_backfill_requests(spark, path).collect()}
-    assert got == exp.ready()
+def test_selected_members_by_hand(spark):
+    # Made-up archives; the expected member and status of each are written out.
+    members_of = {
+        "plain": (["trips.csv", "README.txt"], "trips.csv", 1, "ok"),
+        "folder": (["2025/TRIPS.CSV", "__MACOSX/2025/TRIPS.CSV", "2025/.trips.csv"], "2025/TRIPS.CSV", 1, "ok"),
+        "none": (["__MACOSX/trips.csv", "notes.csv.txt"], None, 0, "no_csv"),
+        "two": (["a.csv", "b.csv"], None, 2, "several_csv"),
+        "twice": (["a.csv", "a.csv"], "a.csv", 1, "ok"),
+    }
+    rows = [(archive, path, bytearray(b"")) for archive, (paths, *_) in members_of.items() for path in paths]
+    listing = spark.createDataFrame(rows, "archive_name string, member_path string, body binary")
+    got = {r.archive_name: (r.csv_member, r.candidates, r.status) for r in members.select_csv_member(listing).collect()}
+    assert got == {archive: tuple(rest) for archive, (_, *rest) in members_of.items()}
+
+
+def test_backfill_requests_by_hand(spark):
+    # Made-up requests; archives exist for 2025-11, 2025-12 and 2026-01, and that of 2026-01 is refused.
+    asked = [
+        (1, "202511", "202512", (True, 2, True)),
+        (2, "202511", "202601", (True, 3, False)),  # a refused archive
+        (3, "202510", "202511", (True, 2, False)),  # a month without an archive
+        (4, "202512", "202511", (False, None, False)),
+        (5, "2025-11", "202512", (False, None, False)),
+        (6, "202513", "202513", (False, None, False)),
+        (7, "202511", None, (False, None, False)),
+    ]
+    table = spark.createDataFrame([r[:3] for r in asked], "request_id bigint, start_month string, end_month string")
+    listing = spark.createDataFrame([("202511-a.zip",), ("202512-a.zip",), ("202601-a.zip",)], "archive_name string")
+    refused = spark.createDataFrame([("202601-a.zip", "202601")], "archive_name string, source_month string")
+    got = {r.request_id: (r.valid, r.months, r.ready) for r in requests.validate_backfill_requests(table, listing, refused).collect()}
+    assert got == {r[0]: r[3] for r in asked}
 
 
 def test_schema_guard_accepts_only_an_unchanged_schema(spark, folder):
