@@ -63,3 +63,22 @@ def test_faults_are_found_by_line_and_refuse_the_archive(spark, monkeypatch, pie
     ride = ",".join(members.SOURCE_COLUMNS) + "\n" + ",".join(["v"] * 12)
     refused = members.refused_archives(bodies(spark, f'{ride},"open\n{ride.splitlines()[1]},v\n', f"{ride},v\n")).collect()
     assert [(r.archive_name, r.reason) for r in refused] == [("a0", "ragged_record")]
+
+
+def test_bodies_reach_python_in_blocks_and_copies_are_read_once(spark, monkeypatch):
+    monkeypatch.setattr(members, "PIECE_BYTES", 100)
+    text = "a,b\n" + "".join(f"{i},x\n" for i in range(1000))
+    twice = members.csv_member_bodies(bodies(spark, text).union(bodies(spark, text)))
+    cut = members._cut
+
+    def measured(header_only):
+        def check(batches):
+            for batch in batches:
+                assert max(len(c.as_py()) for c in batch.column("content")) <= 100
+                yield batch
+
+        return lambda batches: cut(header_only)(check(batches))
+
+    monkeypatch.setattr(members, "_cut", measured)
+    assert [r[1] for r in decoded(members.decode_records(twice))] == list(range(1001))
+    assert decoded(members.header_records(twice)) == [("a0", 0, 2, 2, ["a", "b"])]

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import io
+import re
 from collections import Counter
 from datetime import datetime
 
 import pytest
 
 from tests.conftest import raw_frame
+from tests.listing import month_archive
 from velotrail import schemas
 from velotrail.operators import clean, stations
 from velotrail.plans import queries as jobs
@@ -82,3 +84,17 @@ def test_load_changes_name_each_kind_and_vanish_after_the_load(spark, scratch):
     for month in ("202501", "202503"):
         refresh.load_month(wh, listing, month)
     assert members.month_load_changes(listing, refresh.landing(wh)).count() == 0
+
+
+def test_comparing_a_month_does_not_gather_its_rides_in_one_task(spark):
+    rows = [{"source_month": "202501", "ride_id": "a"}]
+    listing = spark.createDataFrame([month_archive("202501", rows)], schemas.TRIP_FILES)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to broadcast
+    try:
+        changes = members.month_load_changes(listing, raw_frame(spark, rows))
+        plan = changes._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    joins = re.findall(r"(\w+) \[source_month#\d+\], \[source_month#\d+\], LeftSemi", plan)
+    assert joins and set(joins) == {"BroadcastHashJoin"}

@@ -2,8 +2,9 @@
 
 The listing holds one row per archive member with its bytes (``body``). Every
 step that only needs names works on ``archive_name`` and ``member_path``, so the
-Parquet scan never reads the bodies for it. One task finds, by counting quotes, where
-records end in a body, and cuts it there into pieces. All tasks then share the
+Parquet scan never reads the bodies for it. Bodies reach Python in blocks. The task
+that reads a body finds, by counting quotes, where records end in each block, and cuts
+there, so it never holds a whole file. All tasks then share the
 decoding, which numpy does for a whole piece at once. Everything after decoding --
 header slugs, drift, ragged records, alignment by name -- is Spark expressions
 and joins against one small row per archive.
@@ -55,8 +56,8 @@ _ARROW_SCHEMA = pa.schema(
 
 # Records per Arrow batch handed back to Spark while decoding.
 DECODE_BATCH_RECORDS = 20_000
-# Bytes of a member that one task decodes at once; a longer record makes a larger piece.
-PIECE_BYTES = 16 << 20
+# Bytes of a member that are cut at once; a piece can be as long as two blocks, or longer for a longer record.
+PIECE_BYTES = 4 << 20
 
 _PIECES = pa.schema([("archive_name", pa.string()), ("member_path", pa.string()), ("first_record", pa.int64()),
                      ("first_line", pa.int64()), ("header_fields", pa.int32()), ("content", pa.binary())])
@@ -103,17 +104,14 @@ def select_csv_member(listing: DataFrame) -> DataFrame:
 
 
 def csv_member_bodies(listing: DataFrame, selection: DataFrame | None = None) -> DataFrame:
-    """The body of each archive's selected CSV member, once per member even when listed twice.
+    """The body of each archive's selected CSV member, as often as the listing has it.
 
-    Copies are dropped with a shuffle only when the key-only listing shows any
-    repeated (archive, member) pair; the check never reads the bodies.
+    A member listed twice stays twice here, because dropping copies would shuffle whole
+    bodies; :func:`record_pieces` and what reads its pieces take each record once.
     """
-    selection = select_csv_member(listing) if selection is None else selection
+    selection = stage(select_csv_member(listing), "selection") if selection is None else selection
     chosen = selection.where(F.col("status") == "ok").select("archive_name", F.col("csv_member").alias("member_path"))
-    bodies = listing.join(chosen, KEYS, "left_semi").select(*KEYS, "body")
-    key_rows = listing.join(chosen, KEYS, "left_semi").select(*KEYS)
-    repeated = key_rows.groupBy(*KEYS).count().where(F.col("count") > 1).limit(1).count() > 0
-    return bodies.dropDuplicates(KEYS) if repeated else bodies
+    return listing.join(chosen, KEYS, "left_semi").select(*KEYS, "body")
 
 
 # ---------------------------------------------------------------- decoding
@@ -172,51 +170,64 @@ class Records:
         return pa.ListArray.from_arrays(pa.array(np.append(0, self.last + 1), pa.int32()), values)
 
 
+def _blocks(bodies: DataFrame) -> DataFrame:
+    """Each body in blocks of ``PIECE_BYTES``, in order; an empty body has one empty block."""
+    last = F.greatest(F.ceil(F.length("body") / F.lit(PIECE_BYTES)).cast("int") - 1, F.lit(0))
+    numbered = bodies.select(*KEYS, "body", last.alias("last"), F.explode(F.sequence(F.lit(0), last)).alias("block"))
+    return numbered.select(*KEYS, "block", (F.col("block") == F.col("last")).alias("is_last"),
+                           F.substring("body", F.col("block") * PIECE_BYTES + 1, F.lit(PIECE_BYTES)).alias("content"))
+
+
 def _cut(header_only: bool):
-    """Cut each body into pieces of whole records, and say where each piece starts."""
+    """Cut the blocks of each body into pieces of whole records, and say where each piece starts."""
     def cut(batches):
-        for batch in batches:
-            for archive, member, body in zip(*(batch.column(c) for c in (*KEYS, "body"))):
-                body, start, record, line, width = memoryview(body.as_buffer()), 0, 0, 1, None
-                inside, found, lines, records = False, 0, 0, 0
-                while start < len(body) or width is None:
-                    # Look for the last line end outside quotes; a longer record takes more blocks.
-                    stop, block = -1, np.frombuffer(body[start + found:start + found + PIECE_BYTES], np.uint8)
-                    parity = (np.cumsum(block == 34, dtype=np.uint8) & 1).astype(bool) ^ inside
-                    line_ends = np.flatnonzero((block == 10) & ~parity)
-                    if width is None:
-                        if not len(line_ends) and start + found + len(block) < len(body):
-                            found, inside = found + len(block), bool(parity[-1])
-                            continue
-                        first = found + int(line_ends[0]) + 1 if len(line_ends) else len(body)
-                        width = int(Records.find(bytes(body[:first])).n_fields()[:1].sum())
-                        if header_only:
-                            yield _piece(archive, member, 0, 1, width, bytes(body[:first]))
-                            break
-                    at_end = start + found + len(block) >= len(body)
-                    if not at_end and not len(line_ends):
-                        found, inside = found + len(block), bool(parity[-1])
-                        continue
-                    stop = len(body) if at_end else start + found + int(line_ends[-1]) + 1
-                    piece = bytes(body[start:stop])
-                    yield _piece(archive, member, record, line, width, piece)
-                    records, lines = len(line_ends) if not at_end else 0, piece.count(b"\n")
-                    record, line, start, found, inside = record + records, line + lines, stop, 0, False
+        for block in _each_row(batches):
+            content, at_end = block["content"], block["is_last"]
+            if block["block"] == 0:
+                held, inside, record, line, width = [], 0, 0, 1, None
+            elif header_only and width is not None:
+                continue
+            data = np.frombuffer(content, np.uint8)
+            quotes, line_ends = np.flatnonzero(data == 34), np.flatnonzero(data == 10)
+            line_ends = line_ends[(np.searchsorted(quotes, line_ends) + inside) % 2 == 0]
+            inside = (inside + len(quotes)) % 2
+            if not len(line_ends) and not at_end:  # a record longer than a block
+                held.append(content)
+                continue
+            if width is None:
+                header = b"".join([*held, content[:line_ends[0] + 1] if len(line_ends) else content])
+                width = int(Records.find(header).n_fields()[:1].sum())
+                if header_only:
+                    yield _piece(block, 0, 1, width, header)
+                    continue
+            stop = len(content) if at_end else int(line_ends[-1]) + 1
+            piece = b"".join([*held, content[:stop]])
+            yield _piece(block, record, line, width, piece)
+            record, line, held = record + len(line_ends), line + piece.count(b"\n"), [content[stop:]]
 
     return cut
 
 
-def _piece(archive, member, record: int, line: int, width: int, content: bytes) -> pa.RecordBatch:
+def _piece(block: dict, record: int, line: int, width: int, content: bytes) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict(
-        {"archive_name": [archive.as_py()], "member_path": [member.as_py()], "first_record": [record], "first_line": [line],
-         "header_fields": [width], "content": [content]}, schema=_PIECES)
+        {**{c: [block[c]] for c in KEYS}, "first_record": [record], "first_line": [line], "header_fields": [width],
+         "content": [content]}, schema=_PIECES)
 
 
-def _each_piece(batches):
+def _each_row(batches):
     for batch in batches:
         for i in range(batch.num_rows):
-            row = {name: batch.column(name)[i] for name in batch.schema.names}
-            yield {name: value.as_py() for name, value in row.items()}
+            yield {name: batch.column(name)[i].as_py() for name in batch.schema.names}
+
+
+def _each_piece(batches):
+    """The pieces of a task without copies; all copies of a piece are in the same task."""
+    seen = set()
+    for piece in _each_row(batches):
+        key = (*(piece[c] for c in KEYS), piece["first_record"])
+        if key not in seen:
+            seen.add(key)
+            yield piece
 
 
 def _decode(batches):
@@ -258,9 +269,11 @@ def _faults(batches):
 
 
 def record_pieces(bodies: DataFrame, header_only: bool = False) -> DataFrame:
-    """The members' bytes in pieces of whole records, dealt out so that several tasks can share one file."""
-    pieces = bodies.select(*KEYS, "body").mapInArrow(_cut(header_only), _PIECE_SCHEMA)
-    return pieces if header_only else pieces.repartition(*KEYS, "first_record")
+    """The members' bytes in pieces of whole records, dealt out so that several tasks can share one file.
+
+    Copies of a piece, from a member listed twice, come to the same task.
+    """
+    return _blocks(bodies).mapInArrow(_cut(header_only), _PIECE_SCHEMA).repartition(*KEYS, "first_record")
 
 
 def decode_records(bodies: DataFrame, header_only: bool = False) -> DataFrame:
@@ -291,7 +304,7 @@ def decode_deliveries(listing: DataFrame) -> tuple[DataFrame, DataFrame]:
     ragged-record check, the header audit and the landing all read one decoded
     copy instead of parsing the bodies again.
     """
-    selection = select_csv_member(listing)
+    selection = stage(select_csv_member(listing), "selection")
     return selection, stage(decode_records(csv_member_bodies(listing, selection)), "decoded")
 
 
@@ -393,14 +406,15 @@ def align_records(records: DataFrame, landable: DataFrame) -> DataFrame:
 
     Each archive's header is turned into one position per landing column
     (0 when absent, which lands NULL), and the records join that one row per
-    archive, broadcast after a size check.
+    archive. It is stored first, so Spark knows its size when it plans the join, and
+    broadcasts it if it is small instead of gathering each archive's records in one task.
     """
     headers = records.where(F.col("record_no") == 0).join(landable, "archive_name", "left_semi")
     names = slug_array("fields")
     layout = headers.select("archive_name", names.alias("_names")).select(
         "archive_name", *[F.array_position("_names", c).cast("int").alias(f"_pos_{c}") for c in SOURCE_COLUMNS]
     )
-    data = records.where(F.col("record_no") > 0).join(layout, "archive_name", "inner")
+    data = records.where(F.col("record_no") > 0).join(stage(layout, "layouts"), "archive_name", "inner")
     return data.select(
         "archive_name",
         batch_of("archive_name").alias("source_month"),
@@ -472,6 +486,7 @@ def month_load_changes(listing: DataFrame, landed: DataFrame) -> DataFrame:
     refused = stage(refused_archives(listing, records, selection, allow_missing_columns=True), "refused")
     months = listing.select(batch_of("archive_name").alias("source_month")).distinct()
     months = months.where(F.col("source_month").rlike(MONTH_TEXT_PATTERN)).join(refused, "source_month", "left_anti")
+    months = F.broadcast(months)  # calendar months; a shuffle by month would give each one's rows to one task
     delivered = align_records(records, landable_archives(selection, refused))
     sides = landed.select(*RAW_COLUMNS, F.lit(1).alias("landed"), F.lit(0).alias("delivered")).union(
         delivered.select(*RAW_COLUMNS, F.lit(0), F.lit(1)))
