@@ -98,3 +98,29 @@ def test_comparing_a_month_does_not_gather_its_rides_in_one_task(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     joins = re.findall(r"(\w+) \[source_month#\d+\], \[source_month#\d+\], LeftSemi", plan)
     assert joins and set(joins) == {"BroadcastHashJoin"}
+
+
+@pytest.mark.parametrize("broadcast_rows", [1_000_000, 0])
+def test_unique_trips_are_whole_and_shuffle_only_numbers(spark, scratch, monkeypatch, broadcast_rows):
+    rides = [("202501", "a"), ("202502", "a"), ("202502", "a"), ("202501", "b"), ("202501", None), ("202502", None)]
+    rows = [{"source_month": m, "ride_id": r, "started_at": "2025-01-05 08:00:00", "ended_at": "2025-01-05 09:00:00"} for m, r in rides]
+    raw_frame(spark, rows).write.parquet(f"{scratch}/trips_raw.parquet")
+    plans, write = {}, Warehouse.write_table
+
+    def noted(self, name, df, *args, **more):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        write(self, name, df, *args, **more)
+        plans[f"{name} rows"] = Counter((r.source_month, r.ride_id) for r in self.read(name).collect())
+
+    monkeypatch.setattr(Warehouse, "write_table", noted)
+    monkeypatch.setattr(jobs, "_BROADCAST_ROWS", broadcast_rows)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to broadcast
+    try:
+        jobs.unique_trips(spark, scratch)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plans["unique_trips rows"] == Counter([("202502", "a"), ("202501", "b")])
+    assert plans["unique_trips rows"] + plans["repeated_trips rows"] == Counter(rides)
+    for name in ("unique_trips", "repeated_trips"):
+        assert ("hashpartitioning" in plans[name]) == (broadcast_rows == 0)

@@ -25,6 +25,8 @@ from velotrail.warehouse import SchemaChangeError, Warehouse, schema_difference
 DEFAULT_MONTH = "202506"
 # The trip columns that the checks and the tables under them read.
 _CHECKED_COLUMNS = ["source_month", "ride_id", "started_at", "ended_at", "started_date", "member_casual", "start_station_name"]
+# Row numbers that are broadcast at most: some 30 MB in each executor.
+_BROADCAST_ROWS = 1_000_000
 
 
 # ---------------------------------------------------------------- shared inputs
@@ -89,12 +91,16 @@ def unique_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Write each ride once, from its latest batch, and apart from them the trips left out; return the former.
 
     The tables are ``unique_trips`` and ``repeated_trips``; the second also holds trips without a ride id.
+    The numbers of the trips left out, mostly few, are found first and then broadcast, so whole trips need
+    no shuffle. When they are many, both tables are joined by a shuffle instead.
     """
     wh = Warehouse(spark, new_work_dir(spark, "unique-trips"))
     trips = stage(_trips(spark, folder).withColumn("row_no", F.monotonically_increasing_id()), "numbered-trips")
-    chosen = stage(clean.latest_rides(trips), "chosen-trips")
-    wh.write_table("unique_trips", trips.join(chosen, "row_no", "left_semi").drop("row_no"))
-    wh.write_table("repeated_trips", trips.join(chosen, "row_no", "left_anti").drop("row_no"))
+    left_out = stage(trips.select("row_no").join(clean.latest_rides(trips), "row_no", "left_anti"), "left-out-trips")
+    if left_out.count() <= _BROADCAST_ROWS:
+        left_out = F.broadcast(left_out)
+    wh.write_table("unique_trips", trips.join(left_out, "row_no", "left_anti").drop("row_no"))
+    wh.write_table("repeated_trips", trips.join(left_out, "row_no", "left_semi").drop("row_no"))
     return wh.read("unique_trips")
 
 
