@@ -149,10 +149,10 @@ def landing(wh: Warehouse) -> DataFrame:
 def stage_decoded(wh: Warehouse, archives: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Decode the selected CSV member of each archive once and stage the records.
 
-    Returns the member selection and the staged records; the refusal checks and
+    Returns the member selection and the records, both staged; the refusal checks and
     the landing both read the staged copy, so the bodies are parsed only once.
     """
-    selection = members.select_csv_member(archives)
+    selection = wh.stage("selection", members.select_csv_member(archives))
     records = members.decode_records(members.csv_member_bodies(archives, selection))
     return selection, wh.stage("decoded", records)
 
@@ -175,11 +175,9 @@ def load_month(wh: Warehouse, listing: DataFrame, month: str) -> DataFrame:
 def _load_month(wh: Warehouse, listing: DataFrame, month: str) -> None:
     archives = listing.where(F.col("archive_name").startswith(month))
     selection, records = stage_decoded(wh, archives)
-    archive_rows = selection.collect()  # one row per archive of one month
-    if not archive_rows:
+    if selection.isEmpty():
         raise LoadRefused(f"no archive delivered for {month}")
-    selection = wh.spark.createDataFrame(archive_rows, selection.schema)
-    refused = members.refused_archives(archives, records, selection, allow_missing_columns=True)
+    refused = wh.stage("refused", members.refused_archives(archives, records, selection, allow_missing_columns=True))
     refused_rows = refused.collect()
     if refused_rows:
         raise LoadRefused(f"refused archives for {month}: {[(r.archive_name, r.reason) for r in refused_rows]}")
@@ -513,7 +511,7 @@ def _backfill(wh: Warehouse, request: Row, months: list[str], listing: DataFrame
     if missing:
         raise BackfillRefused(f"request {request.request_id}: no archive for {missing}")
     selection, records = stage_decoded(wh, archives)
-    refused = members.refused_archives(archives, records, selection, allow_missing_columns=False)
+    refused = wh.stage("refused", members.refused_archives(archives, records, selection, allow_missing_columns=False))
     refused_rows = refused.collect()
     if refused_rows:
         raise BackfillRefused(f"request {request.request_id}: refused {[(r.archive_name, r.reason) for r in refused_rows]}")

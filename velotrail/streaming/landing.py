@@ -39,7 +39,7 @@ QUARANTINE_SCHEMA = T.StructType(
 def land_listing_batch(wh: Warehouse, batch: DataFrame) -> list[str]:
     """Land one batch of listing rows; returns the months rebuilt."""
     selection, records = stage_decoded(wh, batch)
-    refused = members.refused_archives(batch, records, selection)
+    refused = wh.stage("refused", members.refused_archives(batch, records, selection))
     refused_rows = refused.collect()  # one row per refused archive of this batch
     if refused_rows:
         new = wh.spark.createDataFrame(refused_rows, QUARANTINE_SCHEMA)
