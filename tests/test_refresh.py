@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import raw_frame
 from tests.fixtures import edge_dicts
 from tests.listing import listing, month_archive
 from velotrail import schemas
@@ -156,3 +157,10 @@ def test_any_load_order_equals_a_full_rebuild(spark, scratch):
         refresh.monthly_refresh(wh, every, month)
         assert_equals_full_rebuild(spark, wh)
     assert _daily(wh, D(2024, 7, 31)) == (2, Decimal("15.00"))
+
+
+def test_cleaning_parses_each_time_once(spark):
+    """Every use of a time would otherwise parse its text again."""
+    raw = raw_frame(spark, [{"source_month": "202506", "started_at": "2025-06-01 08:00:00", "ended_at": "2025-06-01 08:10:00"}])
+    plan = clean.clean_trips(raw)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("malformed started_at text") == plan.count("malformed ended_at text") == 1

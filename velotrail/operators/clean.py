@@ -1,6 +1,6 @@
 """Cleaning: all-text landing rows to typed, valid trips, and the rows it sets aside.
 
-The cleaning is one projection and one filter, with no shuffle, window or UDF,
+The cleaning is projections and one filter, with no shuffle, window or UDF,
 so Catalyst pushes a batch filter (``source_month = M``) straight into the scan
 and prunes partitions of a partitioned landing table.
 """
@@ -27,15 +27,24 @@ MIN_TRIP_SECONDS = 60
 MAX_TRIP_SECONDS = 86_400
 
 
+def _timed(raw: DataFrame) -> DataFrame:
+    """Landing rows with their two times typed, each parsed once.
+
+    Catalyst would copy the parsing of a plain column into every expression that uses it,
+    until the generated code is too large for the JVM to compile. It doesn't copy the
+    output of ``inline``.
+    """
+    times = F.struct(*[strict_timestamp(c, c).alias(c) for c in ("started_at", "ended_at")])
+    return raw.select(*[c for c in RAW_COLUMNS if c not in ("started_at", "ended_at")], F.inline(F.array(times)))
+
+
 def _typed(raw: DataFrame) -> DataFrame:
-    started = strict_timestamp("started_at", "started_at")
-    ended = strict_timestamp("ended_at", "ended_at")
-    return raw.select(
+    return _timed(raw).select(
         F.col("source_month"),
         empty_to_null("ride_id").alias("ride_id"),
         empty_to_null("rideable_type").alias("rideable_type"),
-        started.alias("started_at"),
-        ended.alias("ended_at"),
+        "started_at",
+        "ended_at",
         empty_to_null("start_station_name").alias("start_station_name"),
         empty_to_null("start_station_id").alias("start_station_id"),
         empty_to_null("end_station_name").alias("end_station_name"),
@@ -49,11 +58,10 @@ def _typed(raw: DataFrame) -> DataFrame:
 
 
 def _valid_length(seconds: Column, min_seconds: int, max_seconds: int) -> Column:
-    """``min <= seconds <= max`` as one comparison, so the length (two time parses) is computed once.
+    """``min <= seconds <= max`` as one comparison, so the length is computed once.
 
-    Catalyst inlines the typed columns into the filter, and ``between`` would
-    evaluate the length twice. A NULL time gives a NULL length, so this also
-    requires both times and an end after the start.
+    A NULL time gives a NULL length, so this also requires both times and an end
+    after the start.
     """
     middle = Decimal(min_seconds + max_seconds) / 2
     half_width = Decimal(max_seconds - min_seconds) / 2
@@ -75,10 +83,8 @@ def clean_trips(
     """
     typed = _typed(raw)
     seconds = exact_seconds("started_at", "ended_at")
-    # Asking for both times makes malformed text fail the job even where the other time is missing.
-    timed = ~(F.col("started_at").isNull() & F.col("ended_at").isNull())
     return (
-        typed.where(timed & _valid_length(seconds, min_seconds, max_seconds))
+        typed.where(_valid_length(seconds, min_seconds, max_seconds))
         .withColumn("duration_seconds", F.round(seconds, 0).cast("long"))
         .withColumn("started_date", F.to_date("started_at"))
         .withColumn("started_month", month_start("started_at"))
